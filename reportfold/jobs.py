@@ -11,10 +11,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reportfold.layouts import LAYOUTS, REPORT_TABLES
-from reportfold.operators import combine, impute, profiles, quality, survivors
-from reportfold.plans import dedup
+from reportfold.layouts import CURRENT, LAYOUTS, LEGACY, REPORT_TABLES
+from reportfold.operators import combine, impute, profiles, quality
+from reportfold.plans import dedup, ingest
 from reportfold.session import output_dir
+from reportfold.sources import archives, parse
 from reportfold.sources.tables import read_table, read_tables
 
 DEDUP_INPUTS = ("demo", "drug", "reac", "demo_legacy", "drug_legacy", "reac_legacy", "country_code")
@@ -169,3 +170,71 @@ def duplicate_report_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_child_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.orphan_child_rows(read_tables(spark, root, *REPORT_TABLES))
+
+
+# ---- landed archives --------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "archive_lines")
+
+
+def archive_members(spark: SparkSession, root: str) -> DataFrame:
+    return archives.archive_members(_lines(spark, root))
+
+
+def missing_product_members(spark: SparkSession, root: str) -> DataFrame:
+    return archives.missing_product_members(_lines(spark, root))
+
+
+def route_members(spark: SparkSession, root: str) -> DataFrame:
+    return archives.route_members(_lines(spark, root))
+
+
+def header_layouts(spark: SparkSession, root: str) -> DataFrame:
+    return archives.header_layouts(_lines(spark, root))
+
+
+def _parser(era: str, entity: str):
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return parse.parse(_lines(spark, root), era, entity)
+    job.__name__ = f"parse_{entity}" + ("" if era == CURRENT else "_legacy")
+    job.__doc__ = f"Parse {era}-era {entity.upper()} files of the landed archives into the {job.__name__[6:]} layout."
+    return job
+
+
+parse_demo = _parser(CURRENT, "demo")
+parse_drug = _parser(CURRENT, "drug")
+parse_indi = _parser(CURRENT, "indi")
+parse_outc = _parser(CURRENT, "outc")
+parse_reac = _parser(CURRENT, "reac")
+parse_rpsr = _parser(CURRENT, "rpsr")
+parse_ther = _parser(CURRENT, "ther")
+parse_demo_legacy = _parser(LEGACY, "demo")
+parse_drug_legacy = _parser(LEGACY, "drug")
+parse_indi_legacy = _parser(LEGACY, "indi")
+parse_outc_legacy = _parser(LEGACY, "outc")
+parse_reac_legacy = _parser(LEGACY, "reac")
+parse_rpsr_legacy = _parser(LEGACY, "rpsr")
+parse_ther_legacy = _parser(LEGACY, "ther")
+
+
+def parse_products(spark: SparkSession, root: str) -> DataFrame:
+    return parse.parse_products(_lines(spark, root))
+
+
+def product_form_route(spark: SparkSession, root: str) -> DataFrame:
+    return parse.product_form_route(parse.parse_products(_lines(spark, root)))
+
+
+def load_reference_data(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.load_reference_data(_lines(spark, root), read_table(spark, root, "country_code"),
+                                      _out(spark, root, "nda"))
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    lines = _lines(spark, root)
+    return ingest.ingest_audit(ingest.stage_lines(lines, ingest.member_table(lines)))
+
+
+def ingest_releases(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_releases(_lines(spark, root), _out(spark, root, "ingested"))
