@@ -15,8 +15,9 @@ from reportfold.layouts import CURRENT, LAYOUTS, LEGACY, REPORT_TABLES
 from reportfold.operators import combine, impute, profiles, quality
 from reportfold.plans import dedup, ingest
 from reportfold.session import output_dir
-from reportfold.sources import archives, parse
+from reportfold.sources import archives, csvio, pages, parse
 from reportfold.sources.tables import read_table, read_tables
+from reportfold.streaming import releases as streaming
 
 DEDUP_INPUTS = ("demo", "drug", "reac", "demo_legacy", "drug_legacy", "reac_legacy", "country_code")
 
@@ -238,3 +239,88 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_releases(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_releases(_lines(spark, root), _out(spark, root, "ingested"))
+
+
+def normalized_demo_csv(spark: SparkSession, root: str) -> DataFrame:
+    """parse_demo written as headerless comma-separated files per release and read back."""
+    lines = _lines(spark, root)
+    parsed = ingest.with_release(parse.parse(lines, CURRENT, "demo"), archives.route_members(lines))
+    path = _out(spark, root, "normalized_csv", "demo")
+    csvio.write_normalized_csv(parsed, LAYOUTS["demo"], path)
+    return csvio.read_normalized_csv(spark, LAYOUTS["demo"], path)
+
+
+def _ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Parse the landed releases and write the 14 tables as ingest_releases does; return them."""
+    out = _out(spark, root, "ingested")
+    summary = ingest.ingest_releases(_lines(spark, root), out)
+    present = {(r["era"], r["entity"]) for r in summary.select("era", "entity").collect()}
+    return {ingest.table_name(era, entity): ingest.read_ingested(spark, out, era, entity)
+            for era, entity in present}
+
+
+def _extended_survivors(spark: SparkSession, root: str, ingested: dict[str, DataFrame]) -> DataFrame:
+    tables = ingest.extend_report_tables(_dedup_tables(spark, root), ingested)
+    return dedup.deduplicate_cases(tables, _out(spark, root, "unique_all_case_with_releases"))
+
+
+def releases_to_unique_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the landed releases, append them to the loaded report tables, de-duplicate everything."""
+    return _extended_survivors(spark, root, _ingested_tables(spark, root))
+
+
+def _empty_like(spark: SparkSession, era: str, entity: str) -> DataFrame:
+    return spark.createDataFrame([], LAYOUTS[ingest.table_name(era, entity)].schema)
+
+
+def _surviving_landed(spark: SparkSession, root: str, entity: str, renames: dict[str, str]) -> DataFrame:
+    ingested = _ingested_tables(spark, root)
+    survivors = _extended_survivors(spark, root, ingested)
+    current = ingested.get(entity) or _empty_like(spark, CURRENT, entity)
+    legacy = ingested.get(f"{entity}_legacy") or _empty_like(spark, LEGACY, entity)
+    return combine.surviving_distinct(current, legacy, list(LAYOUTS[entity].columns) + ["isr"], survivors, renames)
+
+
+def surviving_indications(spark: SparkSession, root: str) -> DataFrame:
+    """Indications of the landed releases whose report survives de-duplication over all data."""
+    return _surviving_landed(spark, root, "indi", {"drug_seq": "indi_drug_seq"})
+
+
+def surviving_therapies(spark: SparkSession, root: str) -> DataFrame:
+    """Therapy periods of the landed releases whose report survives de-duplication over all data."""
+    return _surviving_landed(spark, root, "ther", {"drug_seq": "dsg_drug_seq"})
+
+
+# ---- listing pages ----------------------------------------------------------------------------
+
+def page_archive_links(spark: SparkSession, root: str) -> DataFrame:
+    return pages.page_archive_links(read_table(spark, root, "release_pages"))
+
+
+def first_page_link(spark: SparkSession, root: str) -> DataFrame:
+    return pages.first_page_link(read_table(spark, root, "release_pages"))
+
+
+def pending_archives(spark: SparkSession, root: str) -> DataFrame:
+    links = pages.page_archive_links(read_table(spark, root, "release_pages"))
+    return pages.pending_archives(links, _lines(spark, root).select("archive"))
+
+
+# ---- streaming ----------------------------------------------------------------------------------
+
+def _line_files(root: str) -> str:
+    """The landed line files of ``root`` as a file-stream source pattern (new files are new batches)."""
+    return f"{root.rstrip('/')}/archive_lines*.parquet"
+
+
+def stream_new_releases(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed archive lines into the 14 tables (checkpointed), then summarize per archive."""
+    return streaming.stream_new_releases(spark, _line_files(root), _out(spark, root, "stream"),
+                                         _out(spark, root, "stream_checkpoint"))
+
+
+def streaming_unique_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed archive lines and keep the unique-case list current after every batch."""
+    return streaming.streaming_unique_cases(spark, _dedup_tables(spark, root), _line_files(root),
+                                            _out(spark, root, "stream_cases"),
+                                            _out(spark, root, "stream_cases_checkpoint"))

@@ -152,3 +152,24 @@ def load_reference_data(lines: DataFrame, country_code: DataFrame, output: str)
     products = parse.split_form_route(parse.parse_products(lines).where(F.col("archive") == name))
     products.drop("archive", "line_no").write.mode("overwrite").parquet(output)
     return lines.sparkSession.read.parquet(output)
+
+
+def with_release(parsed: DataFrame, routes: DataFrame) -> DataFrame:
+    """Parsed rows with the release of their member."""
+    return parsed.join(bounded_broadcast(routes.select("archive", "member", "release")), ["archive", "member"])
+
+
+# Report tables that landed releases extend before de-duplication, as (table, era, entity).
+EXTENDED_TABLES = (("demo", CURRENT, "demo"), ("drug", CURRENT, "drug"), ("reac", CURRENT, "reac"),
+                   ("demo_legacy", LEGACY, "demo"), ("drug_legacy", LEGACY, "drug"),
+                   ("reac_legacy", LEGACY, "reac"))
+
+
+def extend_report_tables(tables: dict[str, DataFrame], ingested: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Loaded report tables with the rows of landed releases appended (repeats kept)."""
+    out = dict(tables)
+    for name, era, entity in EXTENDED_TABLES:
+        if name in ingested:
+            cols = list(layout(era, entity).columns)
+            out[name] = tables[name].select(*cols).unionByName(ingested[name].select(*cols))
+    return out
