@@ -1,9 +1,10 @@
 """Comma-separated copies of normalized tables: written without a header, read back by position.
 
 Options are chosen so every value survives the round trip exactly: outer spaces are kept, quotes
-are doubled rather than backslash-escaped, every non-NULL value is quoted (so an empty string is
-not read back as NULL) and NULL is an empty unquoted field. Records end in '\n' only, so a value
-holding a carriage return stays inside its quotes.
+are doubled rather than backslash-escaped, every non-NULL value is quoted, and NULL is an empty
+unquoted field. As in the published files, an empty field is a missing value, so '' reads back as
+NULL (parsed tables never hold ''). Records end in '\n' only, so a value holding a carriage return
+stays inside its quotes.
 """
 
 from __future__ import annotations

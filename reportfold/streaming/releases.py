@@ -27,6 +27,7 @@ from reportfold.plans import dedup, ingest
 from reportfold.operators import survivors
 from reportfold.operators.joins import bounded_broadcast
 from reportfold.sources.archives import LINE_SCHEMA
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Buckets of the case-keyed state tables: only the buckets a batch touches are rewritten.
 STATE_BUCKETS = 64
@@ -67,7 +68,10 @@ def read_streamed(spark: SparkSession, output: str, era: str, entity: str) -> Da
     path = f"{output}/{ingest.table_name(era, entity)}"
     if not _exists(spark, path):
         return None
-    return spark.read.parquet(path).select("release", "archive", "member", *layout(era, entity).columns)
+    lay = layout(era, entity)
+    schema = StructType([StructField("member", StringType())] + lay.schema.fields
+                        + [StructField("release", StringType()), StructField("archive", StringType())])
+    return spark.read.schema(schema).parquet(path).select("release", "archive", "member", *lay.columns)
 
 
 def stream_summary(spark: SparkSession, output: str) -> DataFrame:
