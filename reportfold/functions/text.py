@@ -56,7 +56,9 @@ def term_list(value: str) -> Column:
     """Aggregate over column ``value``: its non-NULL values sorted by code point, joined with '|',
     then upper-cased in full Unicode.
 
-    Repeats stay (the list is a multiset); a group of only NULLs gives NULL, never ''. listagg
-    aggregates partially on the map side, so a report with many rows is combined before the shuffle.
+    Repeats stay (the list is a multiset); a group of only NULLs gives NULL, never ''. The values
+    are collected with partial aggregation on the map side, so a report with many rows is combined
+    before the shuffle; strings sort by their UTF-8 bytes, which is code-point order.
     """
-    return F.expr(f"upper(listagg(`{value}`, '|') WITHIN GROUP (ORDER BY `{value}`))")
+    values = F.collect_list(F.col(value))
+    return F.when(F.size(values) > 0, F.upper(F.array_join(F.array_sort(values), "|")))

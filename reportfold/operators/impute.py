@@ -110,17 +110,20 @@ def impute_until_stable(merged: DataFrame, checkpoint: bool = True) -> DataFrame
     """Fill event_dt, then age, then sex, then reporter_country, donors recomputed after each step,
     and repeat whole passes until a pass fills nothing.
 
-    Each pass ends in a reliable checkpoint (in the session's checkpoint folder), so the loop's
-    lineage stays one pass long and a lost executor recomputes at most one pass. The result equals
-    :func:`impute_demographics`; the loop is the direct check of that law.
+    Each step ends in a reliable checkpoint (in the session's checkpoint folder): a step reads its
+    input three times (donors, rows to fill, rows passed through), so chaining steps lazily would
+    recompute the first input 3^4 times per pass. A lost executor recomputes at most one step. The
+    result equals :func:`impute_demographics`; the loop is the direct check of that law.
     """
     current = merged.select(*MERGED_COLUMNS)
+    if checkpoint:
+        current = current.checkpoint(eager=True)
     while True:
         step = current.withColumn("_was_filled", F.col("imputed_field_name").isNotNull())
         for f in DEMOGRAPHIC_FIELDS:
             step = _fill(step, (f,))
-        if checkpoint:
-            step = step.checkpoint(eager=True)
+            if checkpoint:
+                step = step.checkpoint(eager=True)
         changed = step.where(F.col("imputed_field_name").isNotNull() & ~F.col("_was_filled")).limit(1).count()
         current = step.select(*MERGED_COLUMNS)
         if changed == 0:

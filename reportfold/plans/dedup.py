@@ -51,13 +51,24 @@ class DedupRun:
         return survivors.unique_cases(self.latest)
 
 
-def run(tables: dict[str, DataFrame], distinct_reports: bool = True) -> DedupRun:
+def run(tables: dict[str, DataFrame], distinct_reports: bool = True, materialize: bool = True) -> DedupRun:
     """Build the de-duplication plan over ``tables`` (demo, drug, reac, their legacy twins and
     country_code). With ``distinct_reports=False`` rows published twice are not removed first; the
-    survivors are the same, one shuffle fewer."""
+    survivors are the same, one shuffle fewer.
+
+    With ``materialize`` the two tables read by several later steps -- the merged profiles (read by
+    the donors, the rows to fill and the rows passed through) and the latest report per case (read
+    by the fingerprint step and the incomplete cases) -- are written once as reliable checkpoints
+    in the session's checkpoint folder instead of being recomputed by each reader. This also keeps
+    each plan short.
+    """
     merged = profiles.merged_profiles(tables, distinct=distinct_reports)
+    if materialize:
+        merged = merged.checkpoint(eager=True)
     imputed = imp.impute_demographics(merged)
     latest = survivors.latest_report_per_case(imputed)
+    if materialize:
+        latest = latest.checkpoint(eager=True)
     return DedupRun(merged, imputed, latest)
 
 
