@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 def test_dedup_plan_is_jvm_only_and_reduces_before_shuffles(spark, data_dir):
     tables = jobs._dedup_tables(spark, f"{data_dir}/sf0.001")
-    plan = _plan(dedup.run(tables, distinct_reports=False).unique_cases)
+    plan = _plan(dedup.run(tables, distinct_reports=False, materialize=False).unique_cases)
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert banned not in plan
     # Both survivor selections cut each group to one row per task before their shuffle.
