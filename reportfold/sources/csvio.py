@@ -44,3 +44,19 @@ def read_normalized_csv(spark: SparkSession, lay: Layout, path: str, partition_b
     opts.pop("emptyValue")
     df = spark.read.schema(schema).options(**opts).option("mode", "PERMISSIVE").csv(path)
     return df.select(partition_by, *lay.columns)
+
+
+def load_normalized_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table of the layout registry written by :func:`write_normalized_csv` below ``root``
+    (one folder per table), read back by position."""
+    from reportfold.layouts import LAYOUTS
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for name, lay in LAYOUTS.items():
+        path = f"{root.rstrip('/')}/{name}"
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        if hpath.getFileSystem(conf).exists(hpath):
+            out[name] = read_normalized_csv(spark, lay, path)
+    return out
