@@ -234,7 +234,8 @@ def load_reference_data(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     lines = _lines(spark, root)
-    return ingest.ingest_audit(ingest.stage_lines(lines, ingest.member_table(lines)))
+    members = ingest.member_table(lines)
+    return ingest.ingest_audit(ingest.stage_lines(lines, members), members)
 
 
 def ingest_releases(spark: SparkSession, root: str) -> DataFrame:

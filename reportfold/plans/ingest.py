@@ -14,7 +14,7 @@ The per-member audit (lines read, rows written, malformed rows) is computed from
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def stage_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct non-empty lines of routed members with their fields and member information."""
     info = bounded_broadcast(members.where(F.col("status") == "routed")
                              .select("archive", "member", "era", "entity", "release", "header"))
-    return (archives.distinct_lines(lines).join(info, ["archive", "member"])
+    return (archives.distinct_lines(lines.join(info, ["archive", "member"]))
             .withColumn("line", drop_final_cr(F.col("line"))).where(F.col("line") != "")
             .withColumn("fields", split_fields(F.col("line")))
             .select("era", "entity", "release", "archive", "member", "line_no", "line", "header", "fields"))
@@ -68,7 +68,7 @@ def _layout_count(entity: Column) -> Column:
     return counts
 
 
-def ingest_audit(staged: DataFrame) -> DataFrame:
+def ingest_audit(staged: DataFrame, members: DataFrame) -> DataFrame:
     """archive, member, rows_read, rows_written, rows_malformed for every routed member.
 
     rows_read counts the non-empty lines (a current file's header excluded); rows_written the rows
@@ -83,37 +83,47 @@ def ingest_audit(staged: DataFrame) -> DataFrame:
     legacy_n = n_fields - F.when(F.col("line").endswith("$"), 1).otherwise(0)
     malformed = written & F.when(current, n_fields != F.size(split_fields(F.col("header"))))\
         .otherwise(legacy_n != _layout_count(F.col("entity")))
-    return data.groupBy("archive", "member").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_read"),
-        F.count(F.when(written, 1)).cast("bigint").alias("rows_written"),
-        F.count(F.when(malformed, 1)).cast("bigint").alias("rows_malformed"))
-
-
-def ingest_releases(lines: DataFrame, output: str) -> DataFrame:
+    counts = data.groupBy("archive", "member").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count(F.when(written, 1)).alias("rows_written"),
+        F.count(F.when(malformed, 1)).alias("rows_malformed"))
+    # Every routed member has a row, also one that holds no data line.
+    routed = members.where(F.col("status") == "routed").select("archive", "member")
+    return routed.join(counts, ["archive", "member"], "left").select(
+        "archive", "member", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                               for c in ("rows_read", "rows_written", "rows_malformed")])
+
+
+def ingest_releases(lines: DataFrame, output: str, parallel_writes: int = 4) -> DataFrame:
     """Write the 14 report tables (partitioned by release), the member table and the audit below
-    ``output``, replacing earlier output; return era, entity, members, rows per ingested table."""
+    ``output``, replacing earlier output; return era, entity, members, rows per ingested table.
+
+    The tables are independent, so up to ``parallel_writes`` of them are written at once (Spark
+    runs jobs submitted from several threads side by side on the same executors).
+    """
     spark = lines.sparkSession
     member_table(lines).write.mode("overwrite").parquet(f"{output}/members")
     members = spark.read.parquet(f"{output}/members")
     stage_lines(lines, members).write.mode("overwrite").partitionBy("era", "entity").parquet(f"{output}/_staged")
     staged = spark.read.parquet(f"{output}/_staged")
-    ingest_audit(staged).write.mode("overwrite").parquet(f"{output}/ingest_audit")
+    ingest_audit(staged, members).write.mode("overwrite").parquet(f"{output}/ingest_audit")
+    audit = spark.read.parquet(f"{output}/ingest_audit")
     routed = members.where(F.col("status") == "routed")
     present = {(r["era"], r["entity"]) for r in routed.select("era", "entity").distinct().collect()}
-    row_counts = []
-    for era, entity in ERA_ENTITIES:
-        if (era, entity) not in present:
-            continue
-        path = f"{output}/{table_name(era, entity)}"
+
+    def write(era_entity):
+        era, entity = era_entity
         bound = bind_staged(staged, members, era, entity)
-        bound.drop("archive", "member", "line_no").write.mode("overwrite").partitionBy("release").parquet(path)
-        row_counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-                          .select(F.lit(era).alias("era"), F.lit(entity).alias("entity"), "rows"))
-    member_counts = routed.groupBy("era", "entity").agg(F.count(F.lit(1)).cast("bigint").alias("members"))
-    if not row_counts:
-        return spark.createDataFrame([], "era string, entity string, members bigint, rows bigint")
-    return member_counts.join(reduce(DataFrame.unionByName, row_counts), ["era", "entity"]) \
-        .select("era", "entity", "members", "rows")
+        (bound.drop("archive", "member", "line_no").write.mode("overwrite").partitionBy("release")
+         .parquet(f"{output}/{table_name(era, entity)}"))
+
+    todo = [ee for ee in ERA_ENTITIES if ee in present]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        list(pool.map(write, todo))
+    # rows_written of the audit counts exactly the rows each table received.
+    return (routed.join(audit, ["archive", "member"]).groupBy("era", "entity")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("members"),
+                 F.sum("rows_written").cast("bigint").alias("rows")))
 
 
 def read_ingested(spark: SparkSession, output: str, era: str, entity: str) -> DataFrame:

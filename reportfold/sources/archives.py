@@ -128,7 +128,7 @@ def routed_lines(lines: DataFrame, routed: DataFrame | None = None) -> DataFrame
     routed = routed if routed is not None else routed_members(lines)
     info = bounded_broadcast(routed.select("archive", "member", "era", "entity", "release", "header"))
     text = drop_final_cr(F.col("line"))
-    return (distinct_lines(lines).join(info, ["archive", "member"])
+    return (distinct_lines(lines.join(info, ["archive", "member"]))
             .withColumn("line", text).where(F.col("line") != ""))
 
 

@@ -59,8 +59,9 @@ def parse_current(lines: DataFrame, entity: str, routed: DataFrame | None = None
     lay = layout(CURRENT, entity)
     routed = routed if routed is not None else archives.routed_members(lines)
     positions = bounded_broadcast(current_member_positions(routed, entity))
-    data = (archives.distinct_lines(lines).where(F.col("line_no") > 1)
-            .join(positions, ["archive", "member"])
+    # The broadcast join keeps only this entity's lines before copies are removed, so the
+    # de-duplicating shuffle carries nothing else.
+    data = (archives.distinct_lines(lines.where(F.col("line_no") > 1).join(positions, ["archive", "member"]))
             .withColumn("line", drop_final_cr(F.col("line"))).where(F.col("line") != "")
             .withColumn("fields", split_fields(F.col("line"))))
     return bind_by_header(data, lay)
@@ -76,7 +77,7 @@ def parse_legacy(lines: DataFrame, entity: str, routed: DataFrame | None = None)
     routed = routed if routed is not None else archives.routed_members(lines)
     m = bounded_broadcast(routed.where((F.col("era") == LEGACY) & (F.col("entity") == entity))
                           .select("archive", "member"))
-    data = (archives.distinct_lines(lines).join(m, ["archive", "member"])
+    data = (archives.distinct_lines(lines.join(m, ["archive", "member"]))
             .withColumn("line", drop_final_cr(F.col("line"))).where(F.col("line") != "")
             .withColumn("fields", split_fields(F.col("line")))
             .where(~is_legacy_header(F.col("fields"))))
@@ -92,9 +93,9 @@ def parse_products(lines: DataFrame) -> DataFrame:
 
     Quote characters are ordinary text here.
     """
-    prod = (archives.distinct_lines(lines)
-            .where((archives.file_name(F.col("member")) == "products.txt") & (F.col("line_no") > 1)
-                   & (F.col("line") != ""))
+    prod = (archives.distinct_lines(
+                lines.where((archives.file_name(F.col("member")) == "products.txt") & (F.col("line_no") > 1)
+                            & (F.col("line") != "")))
             .withColumn("fields", F.split(F.col("line"), "~", -1)))
     return prod.select("archive", "line_no",
                        *[nullif_empty(F.when(F.size("fields") > i, F.get(F.col("fields"), i))).alias(c)

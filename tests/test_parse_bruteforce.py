@@ -119,3 +119,45 @@ def test_split_matches_plain_python(spark):
     df = spark.createDataFrame([(s,) for s in samples], "line string")
     got = {r.line: r.f for r in df.select("line", split_fields(F.col("line")).alias("f")).collect()}
     assert got == {s: split(s) for s in samples}
+
+
+def brute_audit(lines):
+    distinct = {(a, m, n): t for a, m, n, t in lines}
+    out = {}
+    for (a, m), (era, entity) in routes(lines).items():
+        header = distinct.get((a, m, 1), "")
+        header = header[:-1] if header.endswith("\r") else header
+        read = written = bad = 0
+        for (a2, m2, n), text in distinct.items():
+            if (a2, m2) != (a, m):
+                continue
+            text = text[:-1] if text.endswith("\r") else text
+            if text == "" or (era == CURRENT and n == 1):
+                continue
+            read += 1
+            f = split(text)
+            if era == LEGACY and f[0].lower() == "isr":
+                continue
+            written += 1
+            if era == CURRENT:
+                bad += len(f) != len(split(header))
+            else:
+                bad += (len(f) - (1 if text.endswith("$") else 0)) != len(layout(LEGACY, entity).columns)
+        out[(a, m)] = (read, written, bad)
+    return out
+
+
+def test_audit_and_ingest_summary_match_plain_python(spark, odd_lines, scratch):
+    from reportfold.plans import ingest
+
+    df, rows = odd_lines
+    members = ingest.member_table(df)
+    audit = ingest.ingest_audit(ingest.stage_lines(df, members), members)
+    want = brute_audit(rows)
+    assert {(r.archive, r.member): (r.rows_read, r.rows_written, r.rows_malformed) for r in audit.collect()} == want
+    summary = {(r.era, r.entity): (r.members, r.rows) for r in ingest.ingest_releases(df, f"{scratch}/out").collect()}
+    per_table = {}
+    for key, (era, entity) in routes(rows).items():
+        m, n = per_table.get((era, entity), (0, 0))
+        per_table[(era, entity)] = (m + 1, n + want[key][1])
+    assert summary == per_table
