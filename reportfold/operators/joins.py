@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is shipped whole to every task.
+# Largest lookup that is shipped whole to every task: at most this many rows and this many bytes
+# of column values (text counted by its UTF-8 length, any other value as 8 bytes).
 BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> Column:
+    """Aggregate: the summed size of the rows' values, an estimate of the broadcast table's size."""
+    sizes = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) if f.dataType.typeName() == "string"
+             else F.lit(8) for f in df.schema.fields]
+    return F.sum(reduce(lambda a, b: a + b, sizes, F.lit(0)).cast("long"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows holding at most
+    ``max_bytes`` of values, else unchanged.
 
-    The count reads only up to ``max_rows + 1`` rows. Beyond the bound the join stays a shuffle
-    join, which scales with the data instead of with one task's memory.
+    The check is one job that reads only up to ``max_rows + 1`` rows. Beyond either bound the join
+    stays a shuffle join, which scales with the data instead of with one task's memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), estimated_bytes(df).alias("b")).first()
+    if probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

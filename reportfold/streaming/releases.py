@@ -195,13 +195,15 @@ class UniqueCaseMaintainer:
         old_latest = spark.read.parquet(f"{self.state}/latest")
         recomputed = dedup.run(self._restrict(tables, touched), distinct_reports=False).latest
         recomputed = recomputed.withColumn("bucket", _bucket()).checkpoint(eager=True)
-        t = touched.select(F.col("caseid").alias("_t"))
+        t = bounded_broadcast(touched.select(F.col("caseid").alias("_t")))
         old_touched = old_latest.join(t, old_latest["caseid"].eqNullSafe(t["_t"]), "left_semi")
         kept_old = old_latest.join(t, old_latest["caseid"].eqNullSafe(t["_t"]), "left_anti")
         new_latest = kept_old.unionByName(recomputed)
-        # Fingerprint groups a touched case left or joined.
+        # Fingerprint groups a touched case left or joined. Broadcast when bounded, the semi join
+        # below is a map-side filter of the state: the state is read but never shuffled.
         groups = (old_touched.unionByName(recomputed).where(survivors.fingerprint_complete())
-                  .select(*fp).distinct())
+                  .select(*fp).distinct().checkpoint(eager=True))
+        groups = bounded_broadcast(groups)
         members = new_latest.where(survivors.fingerprint_complete()).join(groups, fp, "left_semi")
         regrouped = survivors.collapse_fingerprints(members.select(*PROFILE_COLUMNS))
         incomplete = survivors.incomplete_latest(recomputed.select(*PROFILE_COLUMNS))

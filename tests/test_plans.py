@@ -24,3 +24,20 @@ def test_page_resolution_is_the_only_python(spark, data_dir):
     assert "ArrowEvalPython" in plan
     parse_plan = _plan(jobs.parse_demo(spark, f"{data_dir}/sf0.001"))
     assert "EvalPython" not in parse_plan
+
+
+def _is_broadcast_hint(df) -> bool:
+    return "ResolvedHint" in df._jdf.queryExecution().analyzed().toString()
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from reportfold.operators.joins import bounded_broadcast
+
+    small = spark.createDataFrame([("a", "x" * 10), ("b", None)], "k string, v string")
+    assert _is_broadcast_hint(bounded_broadcast(small))
+    assert not _is_broadcast_hint(bounded_broadcast(small, max_rows=1))
+    # The rows hold 1 + 10 and 1 + 0 bytes of text (NULL counts 0): 12 bytes in all.
+    assert not _is_broadcast_hint(bounded_broadcast(small, max_bytes=11))
+    assert _is_broadcast_hint(bounded_broadcast(small, max_bytes=12))
+    empty = spark.createDataFrame([], "k string")
+    assert _is_broadcast_hint(bounded_broadcast(empty))
