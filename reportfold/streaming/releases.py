@@ -118,14 +118,43 @@ def _bucket(col: str = "caseid"):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(STATE_BUCKETS))
 
 
+def _fp_bucket():
+    return F.pmod(F.xxhash64(*[F.col(c) for c in survivors.FINGERPRINT_COLUMNS]), F.lit(STATE_BUCKETS))
+
+
+def _buckets(df: DataFrame, col: str) -> list[int]:
+    """The distinct bucket numbers in ``col`` (at most STATE_BUCKETS values reach the driver)."""
+    return [r[col] for r in df.select(col).distinct().collect()]
+
+
+def _placeholders(spark: SparkSession, like: DataFrame, bucket_col: str, buckets: list[int]) -> DataFrame:
+    """One row per bucket with ``live`` false and every other column NULL.
+
+    Dynamic partition overwrite replaces only partitions that receive rows, so a bucket left with
+    no live row would keep its old files; the placeholder makes every rewritten bucket receive one.
+    """
+    marks = spark.createDataFrame([(b,) for b in buckets], f"{bucket_col} int")
+    return marks.select(*[F.lit(False).alias(c) if c == "live"
+                          else F.col(c) if c == bucket_col
+                          else F.lit(None).cast(like.schema[c].dataType).alias(c)
+                          for c in like.columns])
+
+
 class UniqueCaseMaintainer:
-    """Keeps ``<state>/latest`` (latest report per case) and ``<state>/unique`` (unique cases)
-    current as streamed releases extend the loaded report tables.
+    """Keeps three state tables current as streamed releases extend the loaded report tables:
+    ``<state>/latest`` (latest report per case, in case-id buckets), ``<state>/fingerprints`` (the
+    latest reports with a complete fingerprint, in fingerprint buckets) and ``<state>/unique`` (the
+    unique cases, in case-id buckets).
 
     After a batch, the touched cases are those with a report (or a drug or reaction row of a report)
     in the re-parsed archives. Their latest reports are recomputed from all their rows (imputation
     and survivor order never look outside a case), then every fingerprint group that a touched case
-    left or joined is re-collapsed. Only the state buckets holding affected cases are rewritten.
+    left or joined is re-collapsed. Each step reads only the buckets it needs: the case buckets of
+    the touched cases and the fingerprint buckets of the touched groups; only those are rewritten.
+
+    The tables are written unique, fingerprints, latest. A batch that fails between the writes is
+    run again by the stream; it reads the same old latest reports (or, once those are written, finds
+    the same groups), so the retried batch gives the same state.
     """
 
     def __init__(self, spark: SparkSession, base: dict[str, DataFrame], streamed: str, state: str):
@@ -139,16 +168,21 @@ class UniqueCaseMaintainer:
                 ingested[name] = t
         return ingest.extend_report_tables(self.base, ingested)
 
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.state}/{name}")
+
     def initialize(self) -> None:
         """State from the loaded tables alone (before any release is streamed)."""
-        if _exists(self.spark, f"{self.state}/unique"):
+        if _exists(self.spark, f"{self.state}/latest"):
             return
-        latest = dedup.run(self.base, distinct_reports=False).latest
+        latest = dedup.run(self.base, distinct_reports=False).latest.checkpoint(eager=True)
+        survivors.unique_cases(latest).withColumn("live", F.lit(True)).withColumn("bucket", _bucket()) \
+            .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state}/unique")
+        latest.where(survivors.fingerprint_complete()).withColumn("live", F.lit(True)) \
+            .withColumn("fp_bucket", _fp_bucket()).write.mode("overwrite").partitionBy("fp_bucket") \
+            .parquet(f"{self.state}/fingerprints")
         latest.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket") \
             .parquet(f"{self.state}/latest")
-        latest = self.spark.read.parquet(f"{self.state}/latest")
-        survivors.unique_cases(latest.drop("bucket")).withColumn("bucket", _bucket()) \
-            .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state}/unique")
 
     def touched_cases(self, tables: dict[str, DataFrame], archives: list[str]) -> DataFrame:
         """Distinct caseids (NULL included) with a report touched by the re-parsed archives."""
@@ -190,40 +224,59 @@ class UniqueCaseMaintainer:
 
     def update(self, archives: list[str]) -> None:
         spark, fp = self.spark, list(survivors.FINGERPRINT_COLUMNS)
+        profile = list(PROFILE_COLUMNS)
         tables = self.tables()
-        touched = self.touched_cases(tables, archives).checkpoint(eager=True)
-        old_latest = spark.read.parquet(f"{self.state}/latest")
-        recomputed = dedup.run(self._restrict(tables, touched), distinct_reports=False).latest
-        recomputed = recomputed.withColumn("bucket", _bucket()).checkpoint(eager=True)
+        touched = self.touched_cases(tables, archives).withColumn("bucket", _bucket()).checkpoint(eager=True)
+        case_buckets = _buckets(touched, "bucket")
         t = bounded_broadcast(touched.select(F.col("caseid").alias("_t")))
-        old_touched = old_latest.join(t, old_latest["caseid"].eqNullSafe(t["_t"]), "left_semi")
-        kept_old = old_latest.join(t, old_latest["caseid"].eqNullSafe(t["_t"]), "left_anti")
-        new_latest = kept_old.unionByName(recomputed)
-        # Fingerprint groups a touched case left or joined. Broadcast when bounded, the semi join
-        # below is a map-side filter of the state: the state is read but never shuffled.
+
+        def is_touched(df: DataFrame, how: str) -> DataFrame:
+            return df.join(t, df["caseid"].eqNullSafe(t["_t"]), how).drop("_t")
+
+        recomputed = dedup.run(self._restrict(tables, touched.select("caseid")), distinct_reports=False).latest
+        recomputed = recomputed.select(*profile).checkpoint(eager=True)
+
+        # Latest reports: only the touched cases change, so only their case buckets are read.
+        old_latest = self._read("latest").where(F.col("bucket").isin(case_buckets))
+        old_touched = is_touched(old_latest, "left_semi").select(*profile)
+        latest_new = (is_touched(old_latest, "left_anti").select(*profile).unionByName(recomputed)
+                      .withColumn("bucket", _bucket()).checkpoint(eager=True))
+
+        # Fingerprint groups a touched case left or joined, and their members after the batch: the
+        # groups' buckets of the fingerprint state, touched cases replaced by their new reports.
         groups = (old_touched.unionByName(recomputed).where(survivors.fingerprint_complete())
-                  .select(*fp).distinct().checkpoint(eager=True))
-        groups = bounded_broadcast(groups)
-        members = new_latest.where(survivors.fingerprint_complete()).join(groups, fp, "left_semi")
-        regrouped = survivors.collapse_fingerprints(members.select(*PROFILE_COLUMNS))
-        incomplete = survivors.incomplete_latest(recomputed.select(*PROFILE_COLUMNS))
+                  .select(*fp).distinct().withColumn("fp_bucket", _fp_bucket()).checkpoint(eager=True))
+        fp_buckets = _buckets(groups, "fp_bucket")
+        old_fp = self._read("fingerprints").where(F.col("fp_bucket").isin(fp_buckets) & F.col("live"))
+        fp_rows = (is_touched(old_fp, "left_anti").select(*profile)
+                   .unionByName(recomputed.where(survivors.fingerprint_complete()))
+                   .withColumn("live", F.lit(True)).withColumn("fp_bucket", _fp_bucket()))
+        fp_new = fp_rows.unionByName(_placeholders(spark, fp_rows, "fp_bucket", fp_buckets)) \
+            .checkpoint(eager=True)
+        members = fp_new.where(F.col("live")).join(bounded_broadcast(groups.drop("fp_bucket")), fp, "left_semi")
+        regrouped = survivors.collapse_fingerprints(members.select(*profile))
+        incomplete = survivors.incomplete_latest(recomputed)
+
+        # Unique cases: every affected case is dropped from its bucket and re-added if it survives.
         affected = (touched.select("caseid").unionByName(members.select("caseid")).distinct()
                     .withColumn("bucket", _bucket()).checkpoint(eager=True))
-        buckets = [r["bucket"] for r in affected.select("bucket").distinct().collect()]
-        a = affected.select(F.col("caseid").alias("_a"))
-        old_unique = spark.read.parquet(f"{self.state}/unique").where(F.col("bucket").isin(buckets))
-        unique_rest = old_unique.join(a, old_unique["caseid"].eqNullSafe(a["_a"]), "left_anti").drop("bucket")
-        unique_new = (unique_rest.unionByName(survivors.report_keys(regrouped))
-                      .unionByName(survivors.report_keys(incomplete))
-                      .withColumn("bucket", _bucket()).where(F.col("bucket").isin(buckets)))
-        latest_new = new_latest.where(F.col("bucket").isin(buckets))
-        latest_new = latest_new.checkpoint(eager=True)
-        unique_new = unique_new.checkpoint(eager=True)
-        _overwrite_partitions(latest_new, f"{self.state}/latest", "bucket")
+        buckets = _buckets(affected, "bucket")
+        a = bounded_broadcast(affected.select(F.col("caseid").alias("_a")))
+        old_unique = self._read("unique").where(F.col("bucket").isin(buckets) & F.col("live"))
+        unique_rest = old_unique.join(a, old_unique["caseid"].eqNullSafe(a["_a"]), "left_anti") \
+            .select("caseid", "primaryid", "isr")
+        unique_rows = (unique_rest.unionByName(survivors.report_keys(regrouped))
+                       .unionByName(survivors.report_keys(incomplete))
+                       .withColumn("live", F.lit(True)).withColumn("bucket", _bucket()))
+        unique_new = unique_rows.unionByName(_placeholders(spark, unique_rows, "bucket", buckets)) \
+            .checkpoint(eager=True)
+
         _overwrite_partitions(unique_new, f"{self.state}/unique", "bucket")
+        _overwrite_partitions(fp_new, f"{self.state}/fingerprints", "fp_bucket")
+        _overwrite_partitions(latest_new, f"{self.state}/latest", "bucket")
 
     def unique(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/unique").select("caseid", "primaryid", "isr")
+        return self._read("unique").where(F.col("live")).select("caseid", "primaryid", "isr")
 
 
 def streaming_unique_cases(spark: SparkSession, base: dict[str, DataFrame], source: str, output: str,

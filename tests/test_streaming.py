@@ -66,3 +66,8 @@ def test_stream_in_batches_with_restart_equals_batch_ingest(spark, data_dir, scr
     assert {tuple(r) for r in maint.unique().collect()} == want
     per_archive = {r.archive: (r.members, r.rows) for r in releases.stream_summary(spark, f"{scratch}/out").collect()}
     assert sum(v[1] for v in per_archive.values()) == sum(summary.values())
+
+    # A batch run again after all its writes (as a retried micro-batch is) changes nothing.
+    maint.update(archives)
+    assert {tuple(r) for r in maint.unique().collect()} == want
+    assert maint.unique().count() == len(want)
