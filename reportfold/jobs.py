@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reportfold.layouts import CURRENT, LAYOUTS, LEGACY, REPORT_TABLES
 from reportfold.operators import combine, impute, profiles, quality
 from reportfold.plans import dedup, ingest
-from reportfold.session import output_dir
+from reportfold.session import materialize, output_dir
 from reportfold.sources import archives, csvio, pages, parse
 from reportfold.sources.tables import read_table, read_tables
 from reportfold.streaming import releases as streaming
@@ -88,24 +88,30 @@ def imputation_donors(spark: SparkSession, root: str) -> DataFrame:
     return impute.imputation_donors(merged_profiles(spark, root))
 
 
+def _stored_merged_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The merged profiles stored once: a fill reads them three times (donors, rows to fill, rows
+    passed through), and lazily each read would redo the scans and list shuffles."""
+    return materialize(merged_profiles(spark, root))
+
+
 def impute_event_dt(spark: SparkSession, root: str) -> DataFrame:
-    return impute.impute_field(merged_profiles(spark, root), "event_dt")
+    return impute.impute_field(_stored_merged_profiles(spark, root), "event_dt")
 
 
 def impute_age(spark: SparkSession, root: str) -> DataFrame:
-    return impute.impute_field(merged_profiles(spark, root), "age")
+    return impute.impute_field(_stored_merged_profiles(spark, root), "age")
 
 
 def impute_sex(spark: SparkSession, root: str) -> DataFrame:
-    return impute.impute_field(merged_profiles(spark, root), "sex")
+    return impute.impute_field(_stored_merged_profiles(spark, root), "sex")
 
 
 def impute_country(spark: SparkSession, root: str) -> DataFrame:
-    return impute.impute_field(merged_profiles(spark, root), "reporter_country")
+    return impute.impute_field(_stored_merged_profiles(spark, root), "reporter_country")
 
 
 def impute_demographics(spark: SparkSession, root: str) -> DataFrame:
-    return impute.impute_demographics(merged_profiles(spark, root))
+    return impute.impute_demographics(_stored_merged_profiles(spark, root))
 
 
 def impute_until_stable(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportfold.layouts import DEMOGRAPHIC_FIELDS, MERGED_COLUMNS
+from reportfold.session import materialize
 
 _KEY_COLUMNS = ("caseid",) + DEMOGRAPHIC_FIELDS
 
@@ -117,13 +118,13 @@ def impute_until_stable(merged: DataFrame, checkpoint: bool = True) -> DataFrame
     """
     current = merged.select(*MERGED_COLUMNS)
     if checkpoint:
-        current = current.checkpoint(eager=True)
+        current = materialize(current)
     while True:
         step = current.withColumn("_was_filled", F.col("imputed_field_name").isNotNull())
         for f in DEMOGRAPHIC_FIELDS:
             step = _fill(step, (f,))
             if checkpoint:
-                step = step.checkpoint(eager=True)
+                step = materialize(step)
         changed = step.where(F.col("imputed_field_name").isNotNull() & ~F.col("_was_filled")).limit(1).count()
         current = step.select(*MERGED_COLUMNS)
         if changed == 0:

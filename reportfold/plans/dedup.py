@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from reportfold.operators import impute as imp
 from reportfold.operators import profiles, survivors
+from reportfold.session import materialize as store
 
 
 @dataclass
@@ -64,11 +65,11 @@ def run(tables: dict[str, DataFrame], distinct_reports: bool = True, materialize
     """
     merged = profiles.merged_profiles(tables, distinct=distinct_reports)
     if materialize:
-        merged = merged.checkpoint(eager=True)
+        merged = store(merged)
     imputed = imp.impute_demographics(merged)
     latest = survivors.latest_report_per_case(imputed)
     if materialize:
-        latest = latest.checkpoint(eager=True)
+        latest = store(latest)
     return DedupRun(merged, imputed, latest)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -23,6 +23,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once as a reliable checkpoint below the shared folder and read back.
+
+    Used where several later steps read one intermediate table: each reads the stored rows instead
+    of recomputing the table's scans and shuffles, and a lost executor recomputes nothing before it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's written tables below the shared folder."""
     return "/".join([shared_dir(spark), "reportfold", *[p.strip("/") for p in parts if p]])
