@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +15,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must write (unique-case tables, ingested releases, streaming checkpoints) place their
     output below it unless given an explicit path, so every executor and a restarted driver see it.
+    A session that runs in one process on this machine and names no folder gets a new one here.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.partition("[")[0] == "local":
+        path = tempfile.mkdtemp(prefix="reportfold-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     if not path:
         raise RuntimeError(f"{CHECKPOINT_CONF} is not set; pass an output path or set it on the session")
     if not spark.sparkContext.getCheckpointDir():
