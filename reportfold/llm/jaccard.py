@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from reportfold.llm.batches import slices, utf8
 from reportfold.llm.components import connected_components
+from reportfold.llm.shared_marks import PACKED, pack, shared_entries
 from reportfold.session import materialize
 from reportfold.sources.tables import read_table
 
@@ -95,8 +96,7 @@ def signatures(found: np.ndarray, frequent: np.ndarray, percent: int = PERCENT)
 
 
 def _index(frequent: np.ndarray, percent: int, parts: int):
-    """Packed entries (signature, key) for each part of the index. Where a slice has several keys for a
-    signature, one of them speaks for it there; all of them go, as shared ones, to parts of their own."""
+    """Packed entries (signature, key) for each part of the index."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "utf8"):
             entries = {}
@@ -108,34 +108,7 @@ def _index(frequent: np.ndarray, percent: int, parts: int):
                 continue
             marks = np.concatenate(list(entries.values()))
             keys = np.repeat(np.array(list(entries), "int64"), [len(e) for e in entries.values()])
-            order = np.lexsort((keys, marks))
-            marks, keys = marks[order], keys[order]
-            again = np.concatenate([[False], marks[1:] == marks[:-1]])
-            shared = again | np.concatenate([again[1:], [False]])
-            place = (marks % np.uint64(parts)).astype("int64")
-            marks, keys = np.concatenate([marks[~again], marks[shared]]), np.concatenate([keys[~again], keys[shared]])
-            place = np.concatenate([place[~again], parts + (place[shared] + keys[0]) % parts])
-            order = np.argsort(place, kind="stable")
-            used, starts = np.unique(place[order], return_index=True)
-            cut = lambda x: [c.tobytes() for c in np.split(x[order], starts[1:])]
-            yield pa.RecordBatch.from_pydict({"part": used, "marks": cut(marks), "keys": cut(keys)})
-    return run
-
-
-def _shared(parts: int):
-    """The entries of signatures that several keys have."""
-    def run(part, rows):
-        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), "int64")
-        keys = np.frombuffer(b"".join(rows["keys"].to_pylist()), "int64")
-        if part[0].as_py() < parts:
-            order = np.lexsort((keys, marks))
-            marks, keys = marks[order], keys[order]
-            again = np.concatenate([[False], marks[1:] == marks[:-1]])
-            differ = again & np.concatenate([[False], keys[1:] != keys[:-1]])
-            run_of = np.cumsum(~again) - 1
-            several = np.bincount(run_of, differ)[run_of] > 0 if len(marks) else again
-            marks, keys = marks[several], keys[several]
-        return pa.table({"mark": marks, "key": keys})
+            yield pack(marks.view("int64"), keys, parts)
     return run
 
 
@@ -186,8 +159,8 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     parts = -(-docs.count() // BUCKET_TEXTS) or 1
     texts = texts.where("doc_id is not null")
-    index = texts.select("utf8").mapInArrow(_index(frequent, percent, parts), "part bigint, marks binary, keys binary")
-    entries = materialize(index.groupBy("part").applyInArrow(_shared(parts), "mark bigint, key bigint"))
+    index = texts.select("utf8").mapInArrow(_index(frequent, percent, parts), PACKED)
+    entries = materialize(shared_entries(index, parts, several_keys=True))
 
     classes = rows.where("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     wanted = materialize(entries.select("key").distinct().join(classes, "key"))
