@@ -27,6 +27,7 @@ PERCENT = 75
 FREQUENT = 20  # different texts that make a shingle frequent, as far as tasks see them
 MOST_FREQUENT = 200_000  # shingles treated as frequent, those in the most texts
 BUCKET_TEXTS = 4000  # texts for each part of the index
+SKETCH_BITS = 2048
 SENT_KEYS = 1_000_000  # keys sent to all tasks; more are joined by a shuffle
 
 _MIX = np.random.default_rng(5).integers(1, 2 ** 63, 64, dtype="uint64") * np.uint64(2) + np.uint64(1)
@@ -56,14 +57,21 @@ def set_key(found: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes()))))
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """Whether an odd number of the set's hashes falls on each of SKETCH_BITS places. Where the sketches
+    of two sets differ, so do the sets, at least once for each place."""
+    return np.packbits(np.bincount((found & np.uint64(SKETCH_BITS - 1)).astype("int64"), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Set size and key of every text, and the shingles of several different texts of a slice."""
     for part in slices(batches, "utf8"):
-        keys, sizes, known, tokens = [], [], set(), []
+        keys, sizes, sketches, known, tokens = [], [], [], set(), []
         for text in part.column("utf8").to_pylist():
             found = shingles(text)
             keys.append(set_key(found) if len(found) else None)
             sizes.append(len(found))
+            sketches.append(sketch(found))
             if len(found):
                 # Near copies of a text, told by triples of minimum hashes, speak for it only once.
                 least = (found[:, None] * _MIX[None, 10:28]).min(axis=0).reshape(6, 3)
@@ -74,10 +82,12 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, count = np.unique(np.concatenate([*tokens, np.empty(0, "uint64")]), return_counts=True)
         several = count > 1
         yield pa.RecordBatch.from_pydict({
-            "texts": [[{"doc_id": d, "n_shingles": n, "key": k} for d, n, k in zip(part.column("doc_id").to_pylist(), sizes, keys)]],
+            "texts": [[{"doc_id": d, "n_shingles": n, "key": k, "sketch": s}
+                       for d, n, k, s in zip(part.column("doc_id").to_pylist(), sizes, keys, sketches)]],
             "often": [[{"token": t, "n": n} for t, n in zip(often[several].view("int64").tolist(), count[several].tolist())]]},
             schema=pa.schema([
-                ("texts", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64())]))),
+                ("texts", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64()),
+                                                ("sketch", pa.binary())]))),
                 ("often", pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())])))]))
 
 
@@ -134,9 +144,31 @@ def _verify(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of keys whose sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b")
+def _may_link(percent: int):
+    """Pairs whose sketches leave room for the wanted similarity."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "uint64").reshape(batch.num_rows, -1) for c in ("x", "y"))
+            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype="int64")
+            possible = differ * (100 + percent) <= batch.column("size").to_numpy() * (100 - percent)
+            yield batch.select(["a", "b"]).filter(pa.array(possible))
+    return run
+
+
+def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of keys whose sets are similar enough. Sketches rule most others out, so few
+    whole sets are made again from their texts and moved."""
+    side = lambda key, value: classes.select(F.col("key").alias(key), F.col("sketch").alias(value), F.col("n_shingles").alias(f"n{value}"))
+    near = (pairs.join(side("b", "y"), "b").join(side("a", "x"), "a")
+            .where(100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny"))
+            .select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("size")))
+    near = materialize(near.mapInArrow(_may_link(percent), "a bigint, b bigint"))
+    keys = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    ids = materialize(classes.join(keys, "key").select("doc_id"))
+    ids = F.broadcast(ids) if ids.count() <= SENT_KEYS else ids
+    sets = texts.join(ids, "doc_id", "left_semi").select("utf8").mapInArrow(_sets, "key bigint, tokens binary")
+    sets = materialize(sets.groupBy("key").agg(F.first("tokens").alias("tokens")))
+    both = (near.join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b")
             .join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a"))
     return materialize(both.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a bigint, b bigint"))
 
@@ -151,7 +183,7 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("utf8"))
     survey = materialize(texts.mapInArrow(
-        _survey, "texts array<struct<doc_id:bigint,n_shingles:bigint,key:bigint>>, often array<struct<token:bigint,n:bigint>>"))
+        _survey, "texts array<struct<doc_id:bigint,n_shingles:bigint,key:bigint,sketch:binary>>, often array<struct<token:bigint,n:bigint>>"))
     rows = survey.select(F.explode("texts").alias("t")).select("t.*")
     often = (survey.select(F.explode("often").alias("t")).groupBy("t.token").agg(F.sum("t.n").alias("n"))
              .where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).select("token").collect())
@@ -162,18 +194,14 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     index = texts.select("utf8").mapInArrow(_index(frequent, percent, parts), PACKED)
     entries = materialize(shared_entries(index, parts, several_keys=True))
 
-    classes = rows.where("doc_id is not null and key is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = materialize(entries.select("key").distinct().join(classes, "key"))
-    ids = wanted.select("doc_id")
-    ids = F.broadcast(ids) if wanted.count() <= SENT_KEYS else ids
-    sets = texts.join(ids, "doc_id", "left_semi").select("utf8").mapInArrow(_sets, "key bigint, tokens binary")
-    sets = materialize(sets.groupBy("key").agg(F.first("tokens").alias("tokens")))
+    classes = materialize(rows.where("doc_id is not null and key is not null").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
     # First, each set is compared with the one that leads most of its signatures.
     lead = entries.groupBy("mark").agg(F.min("key").alias("b"))
     votes = entries.join(lead, "mark").where("key != b").groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
     first = votes.groupBy(F.col("key").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
-    links = _linked(first, sets, percent)
+    links = _linked(first, classes, texts, percent)
     groups = connected_components(links)
 
     # Then, with every set that shares a signature and is not yet in its group.
@@ -186,7 +214,7 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     other = open_marks.select("mark", F.col("key").alias("b"), F.col("component").alias("with"), F.col("inside").alias("in_main"))
     rest = (open_marks.where("not inside").join(other, "mark").where("component != with and (in_main or key < b)")
             .select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct())
-    links = links.unionByName(_linked(rest, sets, percent))
+    links = links.unionByName(_linked(rest, classes, texts, percent))
 
     by_doc = (links.join(classes.select(F.col("key").alias("a"), F.col("doc_id").alias("x")), "a")
               .join(classes.select(F.col("key").alias("b"), F.col("doc_id").alias("y")), "b"))
