@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +26,6 @@ GRAM = 32
 PART_BYTES = 4 * 1024 * 1024  # of text handled at once; longer texts are cut between strings
 ARRAY_BYTES = 2 * 1024 * 1024  # in one suffix array
 PART_TEXTS = 4000  # texts for each part of the index and each shard
-SENT_MARKS = 4_000_000  # grams or passages sent to all tasks; more are joined by a shuffle
 
 _FACTORS = np.random.default_rng(8).integers(1, 2 ** 63, 8, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
@@ -89,7 +89,7 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, np
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments with a repeated gram. Of equal ones in a slice the first goes on; the others are
     passages to remove, without content."""
-    for data, ends, ids, offsets, part in _laid_out(batches):
+    for data, ends, ids, offsets, part in _laid_out(_whole(batches)):
         first, last, marks = segments(np.frombuffer(data, "uint8"), ends)
         wanted = np.unique(np.concatenate([m.values.to_numpy() for m in part.column("marks")]))
         hit = np.flatnonzero(np.isin(marks, wanted))
@@ -192,7 +192,7 @@ def _compare(rows: pa.Table) -> pa.Table:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "utf8"):
+    for part in _whole(batches):
         removed, spans, kept = [], [], []
         for text, ranges in zip(part.column("utf8").to_pylist(), part.column("ranges").to_pylist()):
             pieces, at, n = [], 0, 0
@@ -210,9 +210,23 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _beside(texts: DataFrame, facts: DataFrame, size: int, how: str) -> DataFrame:
-    """Texts with their facts; few facts go to the texts, many meet them in a shuffle."""
-    return texts.join(F.broadcast(facts) if size <= SENT_MARKS else facts, "doc_id", how)
+def _beside(texts: DataFrame, facts: DataFrame, how: str) -> DataFrame:
+    """Texts joined with facts about them by doc_id; texts move compressed."""
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        small = zstandard.ZstdCompressor(level=1).compress
+        for part in slices(batches, "utf8"):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(map(small, part.column("utf8").to_pylist()), pa.binary())],
+                                             ["doc_id", "utf8"])
+
+    return texts.mapInArrow(squeeze, "doc_id bigint, utf8 binary").join(facts, "doc_id", how)
+
+
+def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches, some texts at a time, with their texts as they were."""
+    plain = zstandard.ZstdDecompressor().decompress
+    for part in slices(batches, "utf8", PART_BYTES // 4):
+        texts = pa.array([plain(t) for t in part.column("utf8").to_pylist()], pa.binary())
+        yield part.set_column(part.schema.get_field_index("utf8"), "utf8", texts)
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -227,13 +241,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     known = texts.where("doc_id is not null")
     parts = -(-docs.count() // PART_TEXTS) or 1
     entries = materialize(shared_entries(known.mapInArrow(_marks(parts), PACKED), parts, several_keys=False))
+    # Later copies of a whole text go without a search.
+    text = F.struct(F.xxhash64("utf8").alias("a"), F.xxhash64("utf8", F.lit(1)).alias("b"), F.octet_length("utf8").alias("size"))
+    hashed = materialize(known.select("doc_id", text.alias("text")).where(F.col("text.size") >= LENGTH))
+    first = hashed.groupBy("text").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = materialize(hashed.join(first, "text").where("doc_id != first").select(
+        "doc_id", F.lit(0).cast("long").alias("start"), F.col("text.size").cast("long").alias("end")))
     marks = entries.groupBy(F.col("key").alias("doc_id")).agg(F.collect_set("mark").alias("marks"))
-    cut = _beside(known, marks, entries.count(), "inner").select("doc_id", "utf8", "marks").mapInArrow(
+    cut = _beside(known, marks.join(copies, "doc_id", "left_anti"), "inner").select("doc_id", "utf8", "marks").mapInArrow(
         _cut, "mark bigint, doc_id bigint, start bigint, end bigint, content binary")
     ranges = materialize(cut.groupBy(F.pmod(F.xxhash64("mark"), F.lit(parts)).alias("shard")).applyInArrow(
         lambda rows: _compare(rows), "doc_id bigint, start bigint, end bigint"))
-    by_doc = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
-    return _beside(texts, by_doc, ranges.count(), "left").select("doc_id", "utf8", "ranges").mapInArrow(
+    by_doc = ranges.unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return _beside(texts, by_doc, "left").select("doc_id", "utf8", "ranges").mapInArrow(
         _remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
