@@ -7,6 +7,7 @@ shared checkpoint folder, in a sub-folder named after ``root``, replacing earlie
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,10 @@ DEDUP_INPUTS = ("demo", "drug", "reac", "demo_legacy", "drug_legacy", "reac_lega
 
 
 def _out(spark: SparkSession, root: str, *parts: str) -> str:
-    return output_dir(spark, os.path.basename(root.rstrip("/")) or "data", *parts)
+    """A folder for what a job writes about ``root``. The whole path names it, so that two data folders
+    with equal last names never share results or streaming state."""
+    whole = root.rstrip("/")
+    return output_dir(spark, f"{os.path.basename(whole) or 'data'}-{hashlib.sha256(whole.encode()).hexdigest()[:16]}", *parts)
 
 
 def _dedup_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -80,7 +80,8 @@ def ingest_audit(staged: DataFrame, members: DataFrame) -> DataFrame:
     data = staged.where(~(current & (F.col("line_no") == 1)))
     written = current | ~parse.is_legacy_header(F.col("fields"))
     n_fields = F.size("fields")
-    legacy_n = n_fields - F.when(F.col("line").endswith("$"), 1).otherwise(0)
+    # After an unclosed leading quote a final '$' is text, and no empty field follows it.
+    legacy_n = n_fields - F.when(F.col("line").endswith("$") & (F.element_at("fields", -1) == ""), 1).otherwise(0)
     malformed = written & F.when(current, n_fields != F.size(split_fields(F.col("header"))))\
         .otherwise(legacy_n != _layout_count(F.col("entity")))
     counts = data.groupBy("archive", "member").agg(

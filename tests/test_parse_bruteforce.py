@@ -142,7 +142,7 @@ def brute_audit(lines):
             if era == CURRENT:
                 bad += len(f) != len(split(header))
             else:
-                bad += (len(f) - (1 if text.endswith("$") else 0)) != len(layout(LEGACY, entity).columns)
+                bad += (len(f) - (1 if text.endswith("$") and f[-1] == "" else 0)) != len(layout(LEGACY, entity).columns)
         out[(a, m)] = (read, written, bad)
     return out
 

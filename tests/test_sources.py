@@ -51,3 +51,23 @@ def test_normalized_tables_load_by_registry(spark, scratch):
     loaded = csvio.load_normalized_tables(spark, f"{scratch}/norm")
     assert set(loaded) == {"demo", "outc_legacy"}
     assert [tuple(r) for r in loaded["outc_legacy"].collect()] == [("12Q3", "7001", "DE")]
+
+
+def test_links_in_comments_and_behind_quoted_brackets(spark):
+    from pyspark.sql import functions as F
+
+    from reportfold.sources import pages
+
+    html = ('<!-- <a href="/UCM1.zip">ASCII</a> --><a title="a > b" href="/UCM2.zip">ASCII</a>')  # made up for the test
+    df = spark.createDataFrame([(1, "https://host.example/list/", html)], "page_id long, url string, html string")
+    assert [r.url for r in pages.page_archive_links(df).select("url").collect()] == ["https://host.example/UCM2.zip"]
+    links = spark.createDataFrame([("https://host.example/a/my file|1.zip?x=1/2",)], "url string")
+    landed = spark.createDataFrame([], "archive string")
+    assert [r.name for r in pages.pending_archives(links, landed).select(F.col("name")).collect()] == ["my file|1.zip"]
+
+
+def test_data_folders_with_equal_last_names_have_their_own_results(spark):
+    from reportfold import jobs
+
+    assert jobs._out(spark, "/a/data", "stream") != jobs._out(spark, "/b/data", "stream")
+    assert jobs._out(spark, "/a/data/", "stream") == jobs._out(spark, "/a/data", "stream")
