@@ -20,8 +20,8 @@ from reportfold.llm.batches import with_columns
 from reportfold.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-SAMPLE = 1500  # training documents of either label
-SAMPLE_CHARS = 20_000  # the longest text that is used for training
+SAMPLE = 800  # training documents of either label
+SAMPLE_CHARS = 10_000  # the longest text that is used for training
 FEATURES = 1 << 16
 KEPT_WORDS = 400_000  # that a task remembers the scores of
 SPAN = 0.5  # least marginal of a token in a reported span
@@ -83,21 +83,20 @@ def stems(word: str) -> list[str]:
     return [f"<{word}>", *(f"<{word[:n]}" for n in (4, 5, 6) if len(word) > n)]
 
 
-def explaining_stems(toxic: list[set[str]], clean: list[set[str]], least_gain: float = 10.0) -> set[str]:
-    """Stems that tell toxic documents from others, the most telling first; documents that a chosen
-    stem explains no longer speak for others, so copies of one text do not add its vocabulary."""
-    names = {w: i for i, w in enumerate(sorted(set().union(*toxic)))}
-    words = list(names)
-    held = np.bincount([names[w] for d in clean for w in d if w in names], minlength=len(words))
-    docs, chosen = [np.array([names[w] for w in d], int) for d in toxic], set()
-    while docs:
-        counts = np.bincount(np.concatenate([*docs, np.empty(0, int)]).astype(int), minlength=len(words))
+def explaining_stems(toxic: list[np.ndarray], clean: list[np.ndarray], n_stems: int, least_gain: float = 10.0) -> list[int]:
+    """Stems that tell toxic documents from others, the most telling first. Documents are arrays of the
+    numbers of their different stems. Those that a chosen stem explains no longer speak for others, so
+    copies of one text do not add its vocabulary."""
+    count = lambda docs: np.bincount(np.concatenate([*docs, np.empty(0, int)]).astype(int), minlength=n_stems)
+    held, known, docs, chosen = count(clean), np.count_nonzero(count(toxic)), toxic, []
+    while docs and known:
+        counts = count(docs)
         share, other = (counts + 0.1) / (len(docs) + 0.2), (held + 0.1) / (len(clean) + 0.2)
         gain = np.where(share > other, counts * np.log(share / other) - len(docs) * (share - other), 0)
-        best = int(np.argmax(gain)) if len(gain) else 0
-        if not len(gain) or gain[best] < least_gain + np.log(len(words)) or share[best] < 10 * other[best]:
-            return chosen
-        chosen.add(words[best])
+        best = int(np.argmax(gain))
+        if gain[best] < least_gain + np.log(known) or share[best] < 10 * other[best]:
+            break
+        chosen.append(best)
         docs = [d for d in docs if best not in d]
     return chosen
 
@@ -146,18 +145,24 @@ class Tagger:
 
 def fit(toxic: list[str], clean: list[str], rounds: int = 40, rate: float = 0.5) -> Tagger:
     """Train on texts of either label by gradient ascent on the tags' likelihood."""
-    parts = [[WORD.findall(t.lower()) for t in texts] for texts in (toxic, clean)]
-    telling = explaining_stems(*[[{s for w in set(d) for s in stems(w)} for d in texts] for texts in parts])
-    docs = [d for texts in parts for d in texts if d]
-    vocabulary = {w: i for i, w in enumerate(sorted({w for d in docs for w in d}))}
-    tokens = np.array([vocabulary[w] for d in docs for w in d], int)
-    telling_word = {w: not telling.isdisjoint(stems(w)) for w in vocabulary}
-    tags = np.array([own and telling_word[w] for own, texts in zip((True, False), parts) for d in texts for w in d], float)
+    numbers: dict[str, int] = {}
+    parts = [[np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(t.lower())], int) for t in texts]
+             for texts in (toxic, clean)]
+    stem_numbers: dict[str, int] = {}
+    by_word = [np.array([stem_numbers.setdefault(s, len(stem_numbers)) for s in stems(w)]) for w in numbers]
+    telling = explaining_stems(*[[np.unique(np.concatenate([by_word[w] for w in np.unique(d)])) for d in texts if len(d)]
+                                 for texts in parts], len(stem_numbers))
+    telling_word = np.array([np.isin(s, telling).any() for s in by_word], bool)
+    docs = [d for texts in parts for d in texts]
+    tokens = np.concatenate([*docs, np.empty(0, int)]).astype(int)
+    tags = telling_word[tokens].astype(float) if len(tokens) else np.empty(0)
+    tags[sum(map(len, parts[0])):] = 0
     first = np.zeros(len(tokens) + 1, bool)
     first[np.cumsum([0, *map(len, docs)])] = True
     first = first[:-1]
-    features = [word_features(w) for w in vocabulary]
-    word, feature = np.repeat(np.arange(len(features)), [len(f) for f in features]), np.array([x for f in features for x in f], int)
+    features = [np.array(word_features(w), "int32") for w in numbers]
+    word = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    feature = np.concatenate([*features, np.empty(0, "int32")])
     model = Tagger(np.zeros(FEATURES), np.zeros((2, 2)))
     if not len(tokens):
         return model
