@@ -24,7 +24,7 @@ from reportfold.sources.tables import read_table
 
 WORDS = 5
 PERCENT = 75
-FREQUENT = 20  # different texts that make a shingle frequent, as far as tasks see them
+FREQUENT = 10  # different texts that make a shingle frequent, as far as tasks see them
 MOST_FREQUENT = 200_000  # shingles treated as frequent, those in the most texts
 BUCKET_TEXTS = 4000  # texts for each part of the index
 SKETCH_BITS = 2048
@@ -182,14 +182,15 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     nothing; of an id that repeats with different texts, each row keeps the component of its own text.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("utf8"))
-    survey = materialize(texts.mapInArrow(
+    parts = -(-docs.count() // BUCKET_TEXTS) or 1
+    # Tasks that see many texts notice what is frequent, so small input partitions are read together.
+    survey = materialize(texts.coalesce(parts).mapInArrow(
         _survey, "texts array<struct<doc_id:bigint,n_shingles:bigint,key:bigint,sketch:binary>>, often array<struct<token:bigint,n:bigint>>"))
     rows = survey.select(F.explode("texts").alias("t")).select("t.*")
     often = (survey.select(F.explode("often").alias("t")).groupBy("t.token").agg(F.sum("t.n").alias("n"))
              .where(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "token").limit(MOST_FREQUENT).select("token").collect())
     frequent = np.sort(np.array([r["token"] for r in often], "int64").view("uint64"))
 
-    parts = -(-docs.count() // BUCKET_TEXTS) or 1
     texts = texts.where("doc_id is not null")
     index = texts.select("utf8").mapInArrow(_index(frequent, percent, parts), PACKED)
     entries = materialize(shared_entries(index, parts, several_keys=True))
