@@ -70,10 +70,10 @@ def _unit(unit: Column, share: Column) -> Column:
 
 def _exchange(a: Column, b: Column) -> Column:
     """Move words between two units until one is whole: (the whole one, the other)."""
-    pair = lambda whole, share, other, rest: F.struct(
+    pair = lambda whole, share, other, rest: F.struct(
         _unit(whole, F.lit(share)).alias("whole"), _unit(other, F.greatest(F.lit(0.0), F.least(F.lit(1.0), rest))).alias("open"))
-    taken = lambda u: u["share"] * u["words"]
-    free = lambda u: (1 - u["share"]) * u["words"]
+    taken = lambda u: u["share"] * u["words"]
+    free = lambda u: (1 - u["share"]) * u["words"]
     to_a, to_b = F.least(free(a), taken(b)), F.least(taken(a), free(b))
     gain = (F.when(free(a) <= taken(b), pair(a, 1.0, b, b["share"] - free(a) / b["words"]))
             .otherwise(pair(b, 0.0, a, a["share"] + taken(b) / a["words"])))

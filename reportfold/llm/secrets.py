@@ -159,7 +159,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = FALSE
 def written(spans: Column) -> Column:
     """Spans as text: kind:start:end, by start and then the order of kinds, joined by commas."""
     order = [*SHAPES, RANDOM]
-    place = lambda s: F.array_position(F.array(*map(F.lit, order)), s["kind"])
+    place = lambda s: F.array_position(F.array(*map(F.lit, order)), s["kind"])
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("a"), place(s).alias("b"), s["end"].alias("c"), s["kind"].alias("d"))))
     return F.array_join(F.transform(ordered, lambda s: F.concat_ws(":", s["d"], s["a"], s["c"])), ",")
 

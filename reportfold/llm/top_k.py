@@ -102,7 +102,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                    for df in (vectors, queries)]
     n_rows, n_asked = rows.count(), asked.count()
     groups, blocks = -(-n_rows // (SHARD_ROWS * SHARDS_TOGETHER)) or 1, -(-n_asked // QUERY_BLOCK) or 1
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     place = F.xxhash64("vec_id", F.lit("place"))
     left = rows.withColumn("part", F.pmod(place, F.lit(groups)).cast("int")).withColumn("block", every(blocks))
     right = asked.withColumn("block", F.pmod(place, F.lit(blocks)).cast("int")).withColumn("part", every(groups))

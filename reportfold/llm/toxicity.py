@@ -87,7 +87,7 @@ def explaining_stems(toxic: list[np.ndarray], clean: list[np.ndarray], n_stems:
     """Stems that tell toxic documents from others, the most telling first. Documents are arrays of the
     numbers of their different stems. Those that a chosen stem explains no longer speak for others, so
     copies of one text do not add its vocabulary."""
-    count = lambda docs: np.bincount(np.concatenate([*docs, np.empty(0, int)]).astype(int), minlength=n_stems)
+    count = lambda docs: np.bincount(np.concatenate([*docs, np.empty(0, int)]).astype(int), minlength=n_stems)
     held, known, docs, chosen = count(clean), np.count_nonzero(count(toxic)), toxic, []
     while docs and known:
         counts = count(docs)
@@ -168,7 +168,7 @@ def fit(toxic: list[str], clean: list[str], rounds: int = 40, rate: float = 0.5)
         return model
     count = np.bincount(tokens, minlength=len(features))
     squares, bonus, inner = np.full(FEATURES, 1e-6), np.full((2, 2), 1e-6), ~first[1:]
-    pair = lambda x: np.array([[((1 - x[:-1]) * (1 - x[1:]))[inner].sum(), ((1 - x[:-1]) * x[1:])[inner].sum()],
+    pair = lambda x: np.array([[((1 - x[:-1]) * (1 - x[1:]))[inner].sum(), ((1 - x[:-1]) * x[1:])[inner].sum()],
                                [(x[:-1] * (1 - x[1:]))[inner].sum(), (x[:-1] * x[1:])[inner].sum()]])
     wanted, seen = np.bincount(tokens, tags, len(features)), pair(tags)
     for _ in range(rounds):
