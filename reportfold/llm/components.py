@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reportfold.session import materialize
 
+TASK_LINKS = 250_000  # links for each task; shuffling few links over many tasks costs more than it saves
+
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """Edges (a, b) with ``least``, the smallest of a and its neighbours b."""
@@ -29,8 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == seen or not state["n"]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
         seen = state
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        tasks = -(-state["n"] // TASK_LINKS)
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
         upper = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         lower = _with_least(upper)
         edges = materialize(lower.select("a", F.col("least").alias("b")).unionByName(
-            lower.select(F.col("b").alias("a"), F.col("least").alias("b"))).where("a != b").distinct())
+            lower.select(F.col("b").alias("a"), F.col("least").alias("b"))).coalesce(tasks).where("a != b").distinct())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportfold.llm.batches import slices, utf8
-from reportfold.llm.components import connected_components
+from reportfold.llm.components import TASK_LINKS, connected_components
 from reportfold.llm.shared_marks import PACKED, pack, shared_entries
 from reportfold.session import materialize
 from reportfold.sources.tables import read_table
@@ -29,6 +29,7 @@ MOST_FREQUENT = 200_000  # shingles treated as frequent, those in the most texts
 BUCKET_TEXTS = 4000  # texts for each part of the index
 SKETCH_BITS = 2048
 SENT_KEYS = 1_000_000  # keys sent to all tasks; more are joined by a shuffle
+ENTRY = np.dtype([("key", "int64"), ("size", "int64"), ("largest", "int64")])
 
 _MIX = np.random.default_rng(5).integers(1, 2 ** 63, 64, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
@@ -91,34 +92,38 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ("often", pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())])))]))
 
 
-def signatures(found: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """What a set is indexed by: any two sets of the wanted similarity have an entry in common."""
+def signatures(found: np.ndarray, frequent: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """What a set is indexed by: any two sets of the wanted similarity have an entry in common.
+
+    With each entry comes the largest size of a set that may be similar if this entry holds the first
+    shingles that both have: what precedes them in the common order is then in one set only."""
     prefix = len(found) - -(-len(found) * percent // 100) + 1
     common = np.zeros(len(found), bool)
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, found), len(frequent) - 1)] == found
-    rare = found[~common]
-    if len(rare) >= prefix:
-        return rare[:prefix]
-    pairs = found[common][:prefix + 1 - len(rare)]
+    rare = found[~common][:prefix]
+    pairs = found[common][:prefix + 1 - len(rare)] if len(rare) < prefix else rare[:0]
     a, b = np.triu_indices(len(pairs), 1)
-    return np.concatenate([rare, _mixed(pairs[a] * _MIX[30] + pairs[b])])
+    left = len(found) - np.concatenate([np.arange(len(rare)), len(rare) + a])
+    return np.concatenate([rare, _mixed(pairs[a] * _MIX[30] + pairs[b])]), left * (100 + percent) // percent - len(found)
 
 
 def _index(frequent: np.ndarray, percent: int, parts: int):
-    """Packed entries (signature, key) for each part of the index."""
+    """Packed entries (signature, ENTRY) for each part of the index."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "utf8"):
-            entries = {}
+            marks, entries, known = [], [], set()
             for text in part.column("utf8").to_pylist():
                 found = shingles(text)
-                if len(found) and (key := set_key(found)) not in entries:
-                    entries[key] = signatures(found, frequent, percent)
-            if not entries:
-                continue
-            marks = np.concatenate(list(entries.values()))
-            keys = np.repeat(np.array(list(entries), "int64"), [len(e) for e in entries.values()])
-            yield pack(marks.view("int64"), keys, parts)
+                if len(found) and (key := set_key(found)) not in known:
+                    known.add(key)
+                    own, largest = signatures(found, frequent, percent)
+                    fits = largest * 100 >= len(found) * percent  # no smaller set is similar
+                    marks.append(own[fits])
+                    entries.append(np.empty(len(marks[-1]), ENTRY))
+                    entries[-1]["key"], entries[-1]["size"], entries[-1]["largest"] = key, len(found), largest[fits]
+            if marks:
+                yield pack(np.concatenate(marks).view("int64"), np.concatenate(entries), parts)
     return run
 
 
@@ -158,11 +163,12 @@ def _may_link(percent: int):
 def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of keys whose sets are similar enough. Sketches rule most others out, so few
     whole sets are made again from their texts and moved."""
-    side = lambda key, value: classes.select(F.col("key").alias(key), F.col("sketch").alias(value), F.col("n_shingles").alias(f"n{value}"))
+    side = lambda key, value: classes.select(F.col("key").alias(key), F.col("sketch").alias(value), F.col("n_shingles").alias(f"n{value}"))
     near = (pairs.join(side("b", "y"), "b").join(side("a", "x"), "a")
             .where(100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny"))
             .select("a", "b", "x", "y", (F.col("nx") + F.col("ny")).alias("size")))
     near = materialize(near.mapInArrow(_may_link(percent), "a bigint, b bigint"))
+    near = near.coalesce(-(-near.count() // TASK_LINKS) or 1)
     keys = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     ids = materialize(classes.join(keys, "key").select("doc_id"))
     ids = F.broadcast(ids) if ids.count() <= SENT_KEYS else ids
@@ -193,28 +199,32 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     texts = texts.where("doc_id is not null")
     index = texts.select("utf8").mapInArrow(_index(frequent, percent, parts), PACKED)
-    entries = materialize(shared_entries(index, parts, several_keys=True))
+    entries = materialize(shared_entries(index, parts, several_keys=True, record=ENTRY))
 
     classes = materialize(rows.where("doc_id is not null and key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
 
-    # First, each set is compared with the one that leads most of its signatures.
-    lead = entries.groupBy("mark").agg(F.min("key").alias("b"))
-    votes = entries.join(lead, "mark").where("key != b").groupBy("key", "b").agg(F.count(F.lit(1)).alias("n"))
+    # First, each set is compared with the one that leads most of its signatures: the one with the
+    # fewest shingles of its own, which is similar to most others of its group.
+    lead = entries.groupBy("mark").agg(F.max_by(F.struct("key", "size", "largest"), F.struct(F.col("largest") - F.col("size"), "key")).alias("lead"))
+    votes = (entries.join(lead.select("mark", F.col("lead.key").alias("b"), F.col("lead.size").alias("b_size"), F.col("lead.largest").alias("b_largest")), "mark")
+             .where("key != b and size <= b_largest and b_size <= largest").groupBy("key", "b").agg(F.count(F.lit(1)).alias("n")))
     first = votes.groupBy(F.col("key").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = _linked(first, classes, texts, percent)
     groups = connected_components(links)
 
     # Then, with every set that shares a signature and is not yet in its group.
     placed = entries.join(groups, F.col("key") == F.col("node"), "left").select(
-        "mark", "key", F.coalesce("component", "key").alias("component")).distinct()
-    largest = (placed.groupBy("mark", "component").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("mark").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("m"))
-               .where("m > 1"))
-    open_marks = materialize(placed.join(largest, "mark").select("mark", "key", "component", (F.col("component") == F.col("main")).alias("inside")))
-    other = open_marks.select("mark", F.col("key").alias("b"), F.col("component").alias("with"), F.col("inside").alias("in_main"))
-    rest = (open_marks.where("not inside").join(other, "mark").where("component != with and (in_main or key < b)")
-            .select(F.least("key", "b").alias("a"), F.greatest("key", "b").alias("b")).distinct())
+        "mark", "key", "size", "largest", F.coalesce("component", "key").alias("component")).distinct()
+    main = (placed.groupBy("mark", "component").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"))
+            .groupBy("mark").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.min("least").alias("least"),
+                                 F.count(F.lit(1)).alias("m")).where("m > 1"))
+    outside = materialize(placed.join(main, "mark").where("component != main and largest >= least").drop("least", "m"))
+    other = (placed.join(outside.select("mark").distinct(), "mark", "left_semi")
+             .select("mark", *[F.col(c).alias(f"b_{c}") for c in ("key", "size", "largest", "component")]))
+    rest = (outside.join(other, "mark")
+            .where("component != b_component and (b_component = main or key < b_key) and size <= b_largest and b_size <= largest")
+            .select(F.least("key", "b_key").alias("a"), F.greatest("key", "b_key").alias("b")).distinct())
     links = links.unionByName(_linked(rest, classes, texts, percent))
 
     by_doc = (links.join(classes.select(F.col("key").alias("a"), F.col("doc_id").alias("x")), "a")

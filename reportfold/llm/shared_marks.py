@@ -12,15 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 PACKED = "part bigint, marks binary, keys binary"
+KEY = np.dtype([("key", "int64")])
+
+
+def _numbers(keys: np.ndarray) -> np.ndarray:
+    return keys[keys.dtype.names[0]] if keys.dtype.names else keys
 
 
 def pack(marks: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Entries (mark, key), int64 and each once, as rows of ``PACKED``."""
-    order = np.lexsort((keys, marks))
+    """Entries (mark, key), each once, as rows of ``PACKED``. Keys are int64, or records that begin with one."""
+    order = np.lexsort((_numbers(keys), marks))
     marks, keys = marks[order], keys[order]
     again = np.concatenate([[False], marks[1:] == marks[:-1]])
     shared = again | np.concatenate([again[1:], [False]])
-    place = np.concatenate([marks[~again] % parts, parts + (marks[shared] + keys[shared]) % parts])
+    place = np.concatenate([marks[~again] % parts, parts + (marks[shared] + _numbers(keys)[shared]) % parts])
     marks, keys = np.concatenate([marks[~again], marks[shared]]), np.concatenate([keys[~again], keys[shared]])
     order = np.argsort(place, kind="stable")
     used, starts = np.unique(place[order], return_index=True)
@@ -28,19 +33,19 @@ def pack(marks: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"part": used, "marks": pa.array(packed[0], pa.binary()), "keys": pa.array(packed[1], pa.binary())})
 
 
-def shared_entries(packed: DataFrame, parts: int, several_keys: bool) -> DataFrame:
+def shared_entries(packed: DataFrame, parts: int, several_keys: bool, record: np.dtype = KEY) -> DataFrame:
     """(mark, key) of all marks that occur more than once; with ``several_keys``, under different keys.
-    An entry may come twice."""
+    An entry may come twice. Further int64 fields of the keys' ``record`` follow as columns."""
     def run(part, rows):
-        marks, keys = (np.frombuffer(b"".join(rows[c].to_pylist()), "int64") for c in ("marks", "keys"))
+        marks, keys = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("marks", "int64"), ("keys", record)))
         if part[0].as_py() < parts and len(marks):
-            order = np.lexsort((keys, marks))
+            order = np.lexsort((_numbers(keys), marks))
             marks, keys = marks[order], keys[order]
             again = np.concatenate([[False], marks[1:] == marks[:-1]])
-            more = again & np.concatenate([[False], keys[1:] != keys[:-1]]) if several_keys else again
+            more = again & np.concatenate([[False], _numbers(keys)[1:] != _numbers(keys)[:-1]]) if several_keys else again
             mark_no = np.cumsum(~again) - 1
             several = np.bincount(mark_no, more)[mark_no] > 0
             marks, keys = marks[several], keys[several]
-        return pa.table({"mark": marks, "key": keys})
+        return pa.table({"mark": marks} | {name: np.ascontiguousarray(keys[name]) for name in record.names})
 
-    return packed.groupBy("part").applyInArrow(run, "mark bigint, key bigint")
+    return packed.groupBy("part").applyInArrow(run, ", ".join(f"{name} bigint" for name in ("mark", *record.names)))
