@@ -2,13 +2,15 @@
 
 Every job takes ``(spark, root)`` where ``root`` holds one ``<table>.parquet`` per table. Jobs that
 must write (the unique-case table, ingested releases, the product table) write below the session's
-shared checkpoint folder, in a sub-folder named after ``root``, replacing earlier output.
+shared checkpoint folder, in a sub-folder named after ``root``. Batch jobs take a new folder for every
+run; streaming jobs keep theirs and go on where they stopped.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,11 @@ def _dedup_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_tables(spark, root, *DEDUP_INPUTS)
 
 
+def _new_out(spark: SparkSession, root: str, *parts: str) -> str:
+    """A new folder for one run of a job, so that results of earlier runs stay readable."""
+    return _out(spark, root, *parts, uuid.uuid4().hex)
+
+
 # ---- cross-era tables -------------------------------------------------------------------------
 
 def all_drug(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +153,7 @@ def surviving_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 def deduplicate_cases(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: the unique-case table, written below the shared folder and read back."""
-    return dedup.deduplicate_cases(_dedup_tables(spark, root), _out(spark, root, "unique_all_case"))
+    return dedup.deduplicate_cases(_dedup_tables(spark, root), _new_out(spark, root, "unique_all_case"))
 
 
 def dedup_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +246,7 @@ def product_form_route(spark: SparkSession, root: str) -> DataFrame:
 
 def load_reference_data(spark: SparkSession, root: str) -> DataFrame:
     return ingest.load_reference_data(_lines(spark, root), read_table(spark, root, "country_code"),
-                                      _out(spark, root, "nda"))
+                                      _new_out(spark, root, "nda"))
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -249,21 +256,21 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_releases(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_releases(_lines(spark, root), _out(spark, root, "ingested"))
+    return ingest.ingest_releases(_lines(spark, root), _new_out(spark, root, "ingested"))
 
 
 def normalized_demo_csv(spark: SparkSession, root: str) -> DataFrame:
     """parse_demo written as headerless comma-separated files per release and read back."""
     lines = _lines(spark, root)
     parsed = ingest.with_release(parse.parse(lines, CURRENT, "demo"), archives.route_members(lines))
-    path = _out(spark, root, "normalized_csv", "demo")
+    path = _new_out(spark, root, "normalized_csv", "demo")
     csvio.write_normalized_csv(parsed, LAYOUTS["demo"], path)
     return csvio.read_normalized_csv(spark, LAYOUTS["demo"], path)
 
 
 def _ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Parse the landed releases and write the 14 tables as ingest_releases does; return them."""
-    out = _out(spark, root, "ingested")
+    out = _new_out(spark, root, "ingested")
     summary = ingest.ingest_releases(_lines(spark, root), out)
     present = {(r["era"], r["entity"]) for r in summary.select("era", "entity").collect()}
     return {ingest.table_name(era, entity): ingest.read_ingested(spark, out, era, entity)
@@ -272,7 +279,7 @@ def _ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def _extended_survivors(spark: SparkSession, root: str, ingested: dict[str, DataFrame]) -> DataFrame:
     tables = ingest.extend_report_tables(_dedup_tables(spark, root), ingested)
-    return dedup.deduplicate_cases(tables, _out(spark, root, "unique_all_case_with_releases"))
+    return dedup.deduplicate_cases(tables, _new_out(spark, root, "unique_all_case_with_releases"))
 
 
 def releases_to_unique_cases(spark: SparkSession, root: str) -> DataFrame:

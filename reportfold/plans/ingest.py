@@ -110,17 +110,17 @@ def ingest_releases(lines: DataFrame, output: str, parallel_writes: int = 4) ->
     ingest_audit(staged, members).write.mode("overwrite").parquet(f"{output}/ingest_audit")
     audit = spark.read.parquet(f"{output}/ingest_audit")
     routed = members.where(F.col("status") == "routed")
-    present = {(r["era"], r["entity"]) for r in routed.select("era", "entity").distinct().collect()}
+    filled = routed.join(audit.where("rows_written > 0"), ["archive", "member"]).select("era", "entity").distinct()
+    present = {(r["era"], r["entity"]) for r in filled.collect()}
 
     def write(era_entity):
         era, entity = era_entity
-        bound = bind_staged(staged, members, era, entity)
-        (bound.drop("archive", "member", "line_no").write.mode("overwrite").partitionBy("release")
-         .parquet(f"{output}/{table_name(era, entity)}"))
+        table = bind_staged(staged, members, era, entity).drop("archive", "member", "line_no").write.mode("overwrite")
+        # Without partitions an empty table keeps its columns.
+        (table.partitionBy("release") if era_entity in present else table).parquet(f"{output}/{table_name(era, entity)}")
 
-    todo = [ee for ee in ERA_ENTITIES if ee in present]
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        list(pool.map(write, todo))
+        list(pool.map(write, ERA_ENTITIES))
     # rows_written of the audit counts exactly the rows each table received.
     return (routed.join(audit, ["archive", "member"]).groupBy("era", "entity")
             .agg(F.count(F.lit(1)).cast("bigint").alias("members"),
@@ -149,10 +149,11 @@ def latest_product_archive(lines: DataFrame) -> str:
 
 def check_country_names(country_code: DataFrame) -> None:
     """Raise when two lookup names are equal once upper-cased: the lookup would multiply reports."""
-    dup = (country_code.groupBy(F.upper("country_name").alias("n")).count().where(F.col("count") > 1)
-           .limit(5).collect())
-    if dup:
-        raise ValueError("country names equal once upper-cased: " + ", ".join(r["n"] for r in dup))
+    dup = country_code.groupBy(F.upper("country_name").alias("n")).count().where(F.col("count") > 1)
+    first = dup.orderBy("n").limit(5).collect()
+    if first:
+        raise ValueError(f"{dup.count()} country names are equal to others once upper-cased, the first: "
+                         + ", ".join(r["n"] for r in first))
 
 
 def load_reference_data(lines: DataFrame, country_code: DataFrame, output: str) -> DataFrame:

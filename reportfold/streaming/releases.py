@@ -173,7 +173,7 @@ class UniqueCaseMaintainer:
 
     def initialize(self) -> None:
         """State from the loaded tables alone (before any release is streamed)."""
-        if _exists(self.spark, f"{self.state}/latest"):
+        if _exists(self.spark, f"{self.state}/latest/_SUCCESS"):  # written last, once it is whole
             return
         latest = dedup.run(self.base, distinct_reports=False).latest.checkpoint(eager=True)
         survivors.unique_cases(latest).withColumn("live", F.lit(True)).withColumn("bucket", _bucket()) \

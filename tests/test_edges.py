@@ -1,5 +1,6 @@
 """Edge cases of the text rules, the parsers and survivor selection, on rows built here."""
 
+import pytest
 from pyspark.sql import functions as F
 from reports import countries, lines_frame, table
 
@@ -150,3 +151,19 @@ def test_ingest_writes_each_table_once_per_rerun(spark, data_dir, scratch):
     assert first == second
     demo = ingest.read_ingested(spark, f"{scratch}/out", "current", "demo")
     assert demo.count() == parse.parse_current(lines, "demo").count()
+    ingest.ingest_releases(lines.where("upper(member) not like '%DEMO%'"), f"{scratch}/out")
+    assert ingest.read_ingested(spark, f"{scratch}/out", "current", "demo").count() == 0
+
+
+def test_a_result_stays_readable_when_its_job_runs_again(spark, data_dir):
+    from reportfold import jobs
+
+    first = jobs.deduplicate_cases(spark, f"{data_dir}/odd")
+    second = jobs.deduplicate_cases(spark, f"{data_dir}/odd")
+    assert sorted(map(str, first.collect())) == sorted(map(str, second.collect()))
+
+
+def test_equal_country_names_are_counted_in_the_error(spark):
+    names = spark.createDataFrame([(f"{c}{i}",) for i in range(7) for c in "aA"], "country_name string")
+    with pytest.raises(ValueError, match="^7 country names .*: A0, A1, A2, A3, A4$"):
+        ingest.check_country_names(names)
