@@ -71,3 +71,11 @@ def test_stream_in_batches_with_restart_equals_batch_ingest(spark, data_dir, scr
     maint.update(archives)
     assert {tuple(r) for r in maint.unique().collect()} == want
     assert maint.unique().count() == len(want)
+
+
+def test_streamed_unique_cases_equal_the_batch_job_also_when_run_again(spark, data_dir):
+    from reportfold import jobs
+
+    expected = sorted(map(str, jobs.releases_to_unique_cases(spark, f"{data_dir}/odd").collect()))
+    for _ in range(2):
+        assert sorted(map(str, jobs.streaming_unique_cases(spark, f"{data_dir}/odd").collect())) == expected
