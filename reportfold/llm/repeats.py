@@ -3,12 +3,14 @@
 Equal strings have the same smallest 32-byte gram at the same place, so a string can only repeat where
 its gram does. Texts are cut into segments, each with the strings that one gram stands for. Segments
 of repeated grams meet in shards by gram; equal segments settle at once, and suffix arrays compare the
-strings of those that differ.
+strings of those that differ. Where a gram is so frequent that its segments would crowd a shard, they
+are taken apart and each string goes to a shard of its own hash.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ GRAM = 32
 PART_BYTES = 4 * 1024 * 1024  # of text handled at once; longer texts are cut between strings
 ARRAY_BYTES = 2 * 1024 * 1024  # in one suffix array
 PART_TEXTS = 4000  # texts for each part of the index and each shard
+GRAM_SEGMENTS = 4000  # that meet by their gram; those of more frequent grams meet string by string
+SHARD_STRINGS = 400_000  # single strings for each shard
+SENT_GRAMS = 2_000_000  # frequent grams sent to all tasks; more meet the index in a shuffle
 
 _FACTORS = np.random.default_rng(8).integers(1, 2 ** 63, 8, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
@@ -86,9 +91,19 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict[str, np
     return {"doc_id": doc[first], "start": start[first], "end": np.maximum.reduceat(end, first) if len(first) else end}
 
 
+def _first_of_equal(contents: list[bytes | None]) -> np.ndarray:
+    """Whether each content is there for the first time; None never is."""
+    seen, new = {None}, np.zeros(len(contents), bool)
+    for i, c in enumerate(contents):
+        if c not in seen:
+            seen.add(c)
+            new[i] = True
+    return new
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments with a repeated gram. Of equal ones in a slice the first goes on; the others are
-    passages to remove, without content."""
+    """Segments with a repeated gram, or their single strings where the gram is frequent. Of equal ones
+    in a slice the first goes on; the others are passages to remove, without content."""
     for data, ends, ids, offsets, part in _laid_out(_whole(batches)):
         first, last, marks = segments(np.frombuffer(data, "uint8"), ends)
         wanted = np.unique(np.concatenate([m.values.to_numpy() for m in part.column("marks")]))
@@ -96,16 +111,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = np.searchsorted(ends, first[hit], "right")
         begins = np.concatenate([[0], ends[:-1]])[text] - offsets[text]
         doc, start, end = ids[text], first[hit] - begins, last[hit] + LENGTH - begins
-        seen, new = set(), np.zeros(len(hit), bool)
         content = [data[a:b] for a, b in zip(first[hit].tolist(), (last[hit] + LENGTH).tolist())]
-        for i, c in enumerate(content):
-            if c not in seen:
-                seen.add(c)
-                new[i] = True
-        again = _joined(doc[~new], start[~new], end[~new])
+        new, mark = _first_of_equal(content), marks[hit]
+        again = [(doc[~new], start[~new], end[~new])]
+        frequent = np.unique(np.concatenate([m.values.to_numpy() for m in part.column("frequent")]))
+        apart = np.flatnonzero(new & np.isin(mark, frequent))
+        if len(apart):
+            new[apart] = False
+            strings = [content[i][at:at + LENGTH] for i in apart for at in range(len(content[i]) - LENGTH + 1)]
+            sizes = end[apart] - start[apart] - LENGTH + 1
+            within = np.arange(len(strings)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hashes = np.frombuffer(b"".join(blake2b(c, digest_size=8).digest() for c in strings), "int64")
+            content += strings
+            new = np.concatenate([new, _first_of_equal(strings)])
+            mark = np.concatenate([mark, hashes])
+            doc, start = np.concatenate([doc, np.repeat(doc[apart], sizes)]), np.concatenate([start, np.repeat(start[apart], sizes) + within])
+            end = np.concatenate([end, start[len(end):] + LENGTH])
+            twice = np.flatnonzero(~new[len(hit):]) + len(hit)
+            again.append((doc[twice], start[twice], end[twice]))
+        again = _joined(*map(np.concatenate, zip(*again)))
         n = len(again["doc_id"])
         yield pa.RecordBatch.from_pydict({
-            "mark": np.concatenate([marks[hit][new], again["doc_id"]]).astype("int64"),
+            "mark": np.concatenate([mark[new], again["doc_id"]]).astype("int64"),
             "doc_id": np.concatenate([doc[new], again["doc_id"]]).astype("int64"),
             "start": np.concatenate([start[new], again["start"]]).astype("int64"),
             "end": np.concatenate([end[new], again["end"]]).astype("int64"),
@@ -176,11 +203,7 @@ def _compare(rows: pa.Table) -> pa.Table:
     rows = rows.take(pa.array(order))
     mark, doc, start, end = (rows[c].to_numpy() for c in ("mark", "doc_id", "start", "end"))
     content = rows["content"].to_pylist()
-    seen, new = set(), np.zeros(len(mark), bool)
-    for i, c in enumerate(content):
-        if c is not None and c not in seen:
-            seen.add(c)
-            new[i] = True
+    new = _first_of_equal(content)
     found = [(doc[~new], start[~new], end[~new])]
     values, number, count = np.unique(mark[new], return_inverse=True, return_counts=True)
     differ = np.flatnonzero(new)[count[number] > 1]
@@ -247,10 +270,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     first = hashed.groupBy("text").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = materialize(hashed.join(first, "text").where("doc_id != first").select(
         "doc_id", F.lit(0).cast("long").alias("start"), F.col("text.size").cast("long").alias("end")))
-    marks = entries.groupBy(F.col("key").alias("doc_id")).agg(F.collect_set("mark").alias("marks"))
-    cut = _beside(known, marks.join(copies, "doc_id", "left_anti"), "inner").select("doc_id", "utf8", "marks").mapInArrow(
+    frequent = materialize(entries.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GRAM_SEGMENTS))
+    n_frequent, n_segments = frequent.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shards = max(parts, -(-n_segments * (LENGTH - GRAM + 1) // SHARD_STRINGS))
+    flagged = entries.join(F.broadcast(frequent) if n_frequent <= SENT_GRAMS else frequent, "mark", "left")
+    marks = flagged.groupBy(F.col("key").alias("doc_id")).agg(
+        F.collect_set("mark").alias("marks"), F.collect_set(F.when(F.col("n").isNotNull(), F.col("mark"))).alias("frequent"))
+    cut = _beside(known, marks.join(copies, "doc_id", "left_anti"), "inner").select("doc_id", "utf8", "marks", "frequent").mapInArrow(
         _cut, "mark bigint, doc_id bigint, start bigint, end bigint, content binary")
-    ranges = materialize(cut.groupBy(F.pmod(F.xxhash64("mark"), F.lit(parts)).alias("shard")).applyInArrow(
+    ranges = materialize(cut.groupBy(F.pmod(F.xxhash64("mark"), F.lit(shards)).alias("shard")).applyInArrow(
         lambda rows: _compare(rows), "doc_id bigint, start bigint, end bigint"))
     by_doc = ranges.unionByName(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return _beside(texts, by_doc, "left").select("doc_id", "utf8", "ranges").mapInArrow(
