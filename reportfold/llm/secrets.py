@@ -32,6 +32,7 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # alphabet: the sum over its characters of (share in text - even share)^2 / even share.
 ENCODINGS = (
     ("hex", "0123456789abcdef", 1.0),
+    ("upper hex", "0123456789ABCDEF", 1.0),
     ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.0),
     ("lower36", "abcdefghijklmnopqrstuvwxyz0123456789", 1.3),
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.0),
