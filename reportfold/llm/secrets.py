@@ -2,15 +2,17 @@
 
 Everything here is column expressions. Beside three fixed shapes, each long unbroken string gets a
 battery of randomness tests within its inferred encoding: a chi-squared test of how evenly it uses
-the alphabet, a runs test and a serial-correlation test of its values. Ordinary text uses letters
-unevenly, so its chi-squared statistic grows with length; a string is reported when its statistic is
-too small for text of that length, under a false-discovery bound over all strings of the corpus.
+the alphabet, a runs test and a serial-correlation test of its values. A string that passes is reported
+when it is far likelier as random characters of that encoding than as ordinary text, which keeps to
+common letters and seldom changes between cases and digits, under a false-discovery bound over all
+strings of the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +30,18 @@ SHAPES = {
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 
-# Encodings by alphabet, the narrowest first. ``spread`` is how unevenly ordinary text uses the
-# alphabet: the sum over its characters of (share in text - even share)^2 / even share.
+# Encodings by alphabet, the narrowest first.
 ENCODINGS = (
-    ("hex", "0123456789abcdef", 1.0),
-    ("upper hex", "0123456789ABCDEF", 1.0),
-    ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.0),
-    ("lower36", "abcdefghijklmnopqrstuvwxyz0123456789", 1.3),
-    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.0),
+    ("hex", "0123456789abcdef"),
+    ("upper hex", "0123456789ABCDEF"),
+    ("base32", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("lower36", "abcdefghijklmnopqrstuvwxyz0123456789"),
+    ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
+# Ordinary text: per cent of a to z among letters, and how often a lower-case letter, capital, digit or
+# separator follows each of these.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.5, 0.8, 4.0, 2.4, 6.7, 7.5, 1.9, 0.5, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.5, 2.0, 0.5)
+FOLLOWS = ((0.86, 0.05, 0.04, 0.05), (0.50, 0.38, 0.05, 0.07), (0.08, 0.07, 0.70, 0.15), (0.50, 0.24, 0.24, 0.02))
 FALSE_SHARE = 0.01  # of the reported random strings that may be ordinary text
 VETO = 3.5  # standard deviations from randomness in runs or serial correlation that clear a string
 BINS = 2000  # of the p-values' logarithms, for the false-discovery bound
@@ -69,14 +74,27 @@ def matches(text: Column, pattern: str, kind: str, group: int = 0, least: int =
     return F.when(text.rlike(pattern), F.aggregate(found, start, step, lambda s: s["spans"])).otherwise(empty)
 
 
-def _normal_tail(z: Column) -> Column:
-    """-ln P(Z <= -z) for a standard normal Z, for z >= 0; close for small, asymptotic for large z."""
-    t = 1 / (1 + 0.2316419 * z)
-    poly = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    return z * z / 2 + F.lit(0.9189385332046727) - F.log(poly)
+def _evidence(match: Column, size: int) -> Column:
+    """How much likelier ``match`` is as random characters of an alphabet of ``size`` than as ordinary
+    text, as a logarithm. Ordinary text gets x or more with a chance of exp(-x) at most."""
+    letters = [-log(share / sum(LETTERS)) for share in LETTERS]
+    costs = F.array(*map(F.lit, [*letters, *letters, *[log(10)] * 10, 0.0]))
+    follows = F.array(*[F.lit(-log(share)) for row in FOLLOWS for share in row])
+    known = F.lit("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+    body = F.split(F.regexp_replace(match, "=+$", ""), "")
+    codes = F.transform(F.filter(body, lambda c: c != ""), lambda c: F.instr(known, c))
 
+    def step(state: Column, code: Column) -> Column:
+        kind = F.when(code == 0, 3).when(code <= 26, 0).when(code <= 52, 1).otherwise(2)
+        change = F.when(state["kind"] < 0, 0.0).otherwise(F.get(follows, state["kind"] * 4 + kind))
+        cost = F.get(costs, F.when(code == 0, 62).otherwise(code - 1))
+        return F.struct(kind.alias("kind"), (state["total"] + change + cost - log(size)).alias("total"))
 
-def _battery(match: Column, alphabet: str, spread: float) -> Column:
+    start = F.struct(F.lit(-1).alias("kind"), F.lit(-log(len(ENCODINGS))).alias("total"))
+    return F.greatest(F.aggregate(codes, start, step, lambda s: s["total"]), F.lit(0.0))
+
+
+def _battery(match: Column, alphabet: str) -> Column:
     """struct(evidence, veto) of a string read as values of ``alphabet``."""
     size = len(alphabet)
     values = F.transform(F.split(match, ""), lambda c: F.instr(F.lit(alphabet), c).cast("double"))
@@ -87,9 +105,6 @@ def _battery(match: Column, alphabet: str, spread: float) -> Column:
         counts = F.aggregate(F.array_distinct(v), F.lit(0.0), lambda total, x: total + F.pow(
             F.size(F.filter(v, lambda y: y == x)).cast("double"), F.lit(2.0)))
         chi2 = counts * size / n - n
-        # Ordinary text: a noncentral chi-squared statistic.
-        mean, sd = size - 1 + n * spread, F.sqrt(2.0 * (size - 1) + 4 * n * spread)
-        evidence = F.when(chi2 < mean, _normal_tail((mean - chi2) / sd)).otherwise(0.0)
         pairs = F.arrays_zip(F.slice(v, 1, F.size(v) - 1).alias("a"), F.slice(v, 2, F.size(v) - 1).alias("b"))
         middle = (size + 1) / 2
         changes = F.size(F.filter(pairs, lambda p: (p["a"] > middle) != (p["b"] > middle)))
@@ -100,7 +115,7 @@ def _battery(match: Column, alphabet: str, spread: float) -> Column:
         serial = F.abs(F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - middle) * (p["b"] - middle))) \
             / (variance * F.sqrt(n))
         uneven = (chi2 - (size - 1)) / F.lit((2.0 * (size - 1)) ** 0.5)
-        return F.struct(evidence.alias("evidence"), F.greatest(runs, serial, uneven).alias("veto"))
+        return F.struct(_evidence(match, size).alias("evidence"), F.greatest(runs, serial, uneven).alias("veto"))
 
     return F.when(F.size(values) >= 16, _let(values, tests))
 
@@ -108,13 +123,13 @@ def _battery(match: Column, alphabet: str, spread: float) -> Column:
 def randomness(match: Column) -> Column:
     """struct(evidence, veto) under the narrowest encoding that can hold ``match``.
 
-    ``evidence`` is -ln of the chance that ordinary text of this length looks so even; ``veto`` is the
+    ``evidence`` is how much likelier the string is as a random one than as ordinary text; ``veto`` is the
     largest deviation from a random string. Only strings with a digit among letters are judged:
     an encoded secret of 20 characters lacks one with a chance of a few percent at most.
     """
     mixed = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
-    tests = [(match.rlike("^[" + alphabet.replace("/", "/_-") + "]+=*$"), _battery(match, alphabet, spread))
-             for _, alphabet, spread in ENCODINGS]
+    tests = [(match.rlike("^[" + alphabet.replace("/", "/_-") + "]+=*$"), _battery(match, alphabet))
+             for _, alphabet in ENCODINGS]
     first = reduce(lambda rest, test: F.when(test[0], test[1]).otherwise(rest), reversed(tests[:-1]), tests[-1][1])
     return F.when(mixed, first)
 
