@@ -15,13 +15,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reportfold.llm.batches import with_columns
 from reportfold.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
 SAMPLE = 800  # training documents of either label
-SAMPLE_CHARS = 10_000  # the longest text that is used for training
+SAMPLE_CHARS = 10_000  # of one text that are used for training; longer texts give passages from all over
+PASSAGES = 10  # of a longer text
+TOTAL_CHARS = 3_000_000  # of all training texts of either label
 FEATURES = 1 << 16
 KEPT_WORDS = 400_000  # that a task remembers the scores of
 SPAN = 0.5  # least marginal of a token in a reported span
@@ -144,7 +147,8 @@ class Tagger:
 
 
 def fit(toxic: list[str], clean: list[str], rounds: int = 40, rate: float = 0.5) -> Tagger:
-    """Train on texts of either label by gradient ascent on the tags' likelihood."""
+    """Train on texts of either label by gradient ascent on the tags' likelihood. If no word tells toxic
+    texts from others, or there are no texts, the model finds nothing toxic."""
     numbers: dict[str, int] = {}
     parts = [[np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall(t.lower())], int) for t in texts]
              for texts in (toxic, clean)]
@@ -152,6 +156,8 @@ def fit(toxic: list[str], clean: list[str], rounds: int = 40, rate: float = 0.5)
     by_word = [np.array([stem_numbers.setdefault(s, len(stem_numbers)) for s in stems(w)]) for w in numbers]
     telling = explaining_stems(*[[np.unique(np.concatenate([by_word[w] for w in np.unique(d)])) for d in texts if len(d)]
                                  for texts in parts], len(stem_numbers))
+    if not telling:
+        return Tagger(np.full(FEATURES, -10.0), np.zeros((2, 2)))
     telling_word = np.array([np.isin(s, telling).any() for s in by_word], bool)
     docs = [d for texts in parts for d in texts]
     tokens = np.concatenate([*docs, np.empty(0, int)]).astype(int)
@@ -164,8 +170,6 @@ def fit(toxic: list[str], clean: list[str], rounds: int = 40, rate: float = 0.5)
     word = np.repeat(np.arange(len(features)), [len(f) for f in features])
     feature = np.concatenate([*features, np.empty(0, "int32")])
     model = Tagger(np.zeros(FEATURES), np.zeros((2, 2)))
-    if not len(tokens):
-        return model
     count = np.bincount(tokens, minlength=len(features))
     squares, bonus, inner = np.full(FEATURES, 1e-6), np.full((2, 2), 1e-6), ~first[1:]
     pair = lambda x: np.array([[((1 - x[:-1]) * (1 - x[1:]))[inner].sum(), ((1 - x[:-1]) * x[1:])[inner].sum()],
@@ -189,16 +193,25 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def _passages(text: Column) -> Column:
+    """``text``, or passages spread evenly over it that have SAMPLE_CHARS characters together."""
+    size = SAMPLE_CHARS // PASSAGES
+    parts = F.transform(F.sequence(F.lit(0), F.lit(PASSAGES - 1)), lambda i: F.substr(
+        text, (F.floor(i * (F.length(text) - size) / (PASSAGES - 1)) + 1).cast("int"), F.lit(size)))
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(parts, " "))
+
+
 def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Tagger:
-    """Fit on at most ``sample`` labelled texts of either label, those with the smallest id hashes
-    among texts of up to SAMPLE_CHARS characters. Held-out documents are never read."""
+    """Fit on at most ``sample`` labelled texts and TOTAL_CHARS characters of either label, those with
+    the smallest id hashes. Of long texts passages are read. Held-out documents are never read."""
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
     order = F.xxhash64("doc_id")
     picked = [usable.where(F.col("toxic") == t).orderBy(order, "doc_id").limit(2 * sample) for t in (1, 0)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]))  # at most 4 * sample pairs of numbers
-    texts = docs.where(F.length("text") <= SAMPLE_CHARS).select("doc_id", "text").join(chosen, "doc_id")
+    texts = docs.where("text is not null").select("doc_id", "text").join(chosen, "doc_id").withColumn("text", _passages(F.col("text")))
     read = [texts.where(F.col("toxic") == t).orderBy(order, "doc_id", "text").limit(sample) for t in (1, 0)]
-    rows = read[0].unionByName(read[1]).select("toxic", "text").collect()
+    chars = F.sum(F.length("text")).over(Window.partitionBy("toxic").orderBy(order, "doc_id", "text").rowsBetween(Window.unboundedPreceding, 0))
+    rows = read[0].unionByName(read[1]).withColumn("chars", chars).where(F.col("chars") <= TOTAL_CHARS).select("toxic", "text").collect()
     return fit(*[sorted({r["text"] for r in rows if r["toxic"] == t}) for t in (1, 0)])
 
 
