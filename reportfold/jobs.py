@@ -9,6 +9,7 @@ run; streaming jobs keep theirs and go on where they stopped.
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import uuid
 
@@ -196,6 +197,14 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "archive_lines")
 
 
+def zip_archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the landed zip archives; unreadable ones are named in the log."""
+    zips = read_table(spark, root, "archive_zips")
+    for row in archives.unreadable_zips(zips).toLocalIterator():
+        logging.getLogger(__name__).warning("not a readable zip archive: %s", row["archive"])
+    return archives.zip_lines(zips)
+
+
 def archive_members(spark: SparkSession, root: str) -> DataFrame:
     return archives.archive_members(_lines(spark, root))
 

@@ -11,6 +11,13 @@ inside a task.
 
 from __future__ import annotations
 
+import io
+import lzma
+import zipfile
+import zlib
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -172,3 +179,51 @@ def read_zip_archives(spark: SparkSession, path: str, landed_at: Column | None =
 
     out = raw.select("path", "modificationTime", "content").mapInArrow(explode_zips, LINE_SCHEMA)
     return out if landed_at is None else out.withColumn("landed_at", landed_at)
+
+
+def _readable_zip(content: bytes) -> zipfile.ZipFile | None:
+    """The zip file, or None if it or one of its members cannot be read."""
+    try:
+        found = zipfile.ZipFile(io.BytesIO(content))
+        return None if found.testzip() else found
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError, TypeError):
+        return None
+
+
+def unreadable_zips(zips: DataFrame) -> DataFrame:
+    """``archive`` of each row of ``zips`` (archive, content) that is not a readable zip file."""
+    def run(batches):
+        for batch in batches:
+            bad = [_readable_zip(content.as_py()) is None for content in batch.column("content")]
+            yield batch.select(["archive"]).filter(pa.array(bad, pa.bool_()))
+
+    return zips.select("archive", "content").mapInArrow(run, "archive string")
+
+
+def zip_lines(zips: DataFrame) -> DataFrame:
+    """Lines of the kept members of ``zips`` (archive, content, landed_at), in the ``lines`` layout.
+
+    Kept are text files in a folder that begins with "a", and every file of a product archive. Tasks
+    hold the lines of one archive in bounded batches. Unreadable zips give none.
+    """
+    def run(batches):
+        for batch in batches:
+            for archive, content, landed_at in zip(*(batch.column(c) for c in ("archive", "content", "landed_at"))):
+                found = _readable_zip(content.as_py())
+                members = {i.filename: i for i in found.infolist() if not i.is_dir()} if found else {}
+                product = not members.keys().isdisjoint(PRODUCT_FILES)
+                for name, info in members.items():
+                    if product or name[:1] in ("a", "A") and "/" in name and name.lower().endswith(".txt"):
+                        with found.open(info) as file:
+                            at = 1
+                            while lines := [x.removesuffix(b"\n").decode("utf-8", "replace") for x in islice(file, 65536)]:
+                                n = len(lines)
+                                yield pa.RecordBatch.from_arrays(
+                                    [pa.array([archive.as_py()] * n, pa.string()), pa.array([name] * n, pa.string()),
+                                     pa.array(range(at, at + n), pa.int64()), pa.array(lines, pa.string()),
+                                     pa.array([landed_at.as_py()] * n, landed_at.type)],
+                                    ["archive", "member", "line_no", "line", "landed_at"])
+                                at += n
+
+    kept = zips.select("archive", "content", "landed_at")
+    return kept.mapInArrow(run, f"archive string, member string, line_no bigint, line string, landed_at {kept.schema['landed_at'].dataType.simpleString()}")

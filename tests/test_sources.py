@@ -71,3 +71,21 @@ def test_data_folders_with_equal_last_names_have_their_own_results(spark):
 
     assert jobs._out(spark, "/a/data", "stream") != jobs._out(spark, "/b/data", "stream")
     assert jobs._out(spark, "/a/data/", "stream") == jobs._out(spark, "/a/data", "stream")
+
+
+def test_lines_of_landed_zips(spark, data_dir):
+    from reportfold import jobs
+
+    root = f"{data_dir}/sf0.001"
+    got = jobs.zip_archive_lines(spark, root)
+    lines = spark.read.parquet(f"{root}/archive_lines.parquet").select(*got.columns)
+    members = jobs.archive_members(spark, root).select("archive", "member").distinct()
+    expected = lines.join(members, ["archive", "member"], "left_semi").select(*got.columns).distinct()
+    assert got.count() == expected.count() > 0 and got.exceptAll(expected).isEmpty()
+
+
+def test_unreadable_zips_are_named(spark):
+    zips = spark.createDataFrame([("bad.zip", bytearray(b"no zip"), None), ("none.zip", None, None)],
+                                 "archive string, content binary, landed_at timestamp")  # made up for the test
+    assert {r.archive for r in archives.unreadable_zips(zips).collect()} == {"bad.zip", "none.zip"}
+    assert archives.zip_lines(zips).isEmpty()
