@@ -103,9 +103,12 @@ def train(docs: DataFrame, sample: int = SAMPLE, landmarks: int = LANDMARKS) ->
     """Learn from at most ``sample`` whole texts of each ``lang`` of ``docs`` (doc_id, text, lang), the
     first ``landmarks`` of which are landmarks. Those with the smallest id hashes are taken. Held-out
     documents, and those without text or lang, are never read. Without any, all texts are of unknown language."""
-    usable = docs.where("text is not null and lang is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "lang").distinct()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = usable.withColumn("place", place).where(F.col("place") <= sample)
+    usable = docs.where("text is not null and lang is not null").where(~held_out(F.col("doc_id"))).select("doc_id", "lang")
+    # Only ids of small hashes are ranked: three times as many as wanted, however many a language has.
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    few = (usable.join(usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n")), "lang").withColumn("order", order)
+           .where(F.col("order").cast("double") * F.col("n") <= 3.0 * sample * (1 << 40)).select("doc_id", "lang", "order").distinct())
+    chosen = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "doc_id"))).where(F.col("place") <= sample)
     texts = (docs.where("text is not null").select("doc_id", "lang", utf8("text").alias("utf8"))
              .join(F.broadcast(chosen), ["doc_id", "lang"]).dropDuplicates(["doc_id", "lang"]).select("lang", "place", "utf8"))
 
