@@ -1,9 +1,10 @@
 """Named jobs: each reads the tables it needs from a folder of Parquet tables and returns a DataFrame.
 
 Every job takes ``(spark, root)`` where ``root`` holds one ``<table>.parquet`` per table. Jobs that
-must write (the unique-case table, ingested releases, the product table) write below the session's
-shared checkpoint folder, in a sub-folder named after ``root``. Batch jobs take a new folder for every
-run; streaming jobs keep theirs and go on where they stopped.
+must write (the unique-case table, ingested releases, the product table) publish their tables below the
+session's shared checkpoint folder, in a sub-folder named after ``root``, each under a fixed name that
+a new run replaces. Jobs that only need the surviving reports read the published ones, as long as the
+input files are still the same. Streaming jobs keep their folders and go on where they stopped.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from reportfold.layouts import CURRENT, LAYOUTS, LEGACY, REPORT_TABLES
-from reportfold.operators import combine, impute, profiles, quality
-from reportfold.plans import dedup, ingest
+from reportfold.operators import changes, combine, impute, profiles, quality, signals, survivors
+from reportfold.plans import database, dedup, ingest
 from reportfold.session import materialize, output_dir
-from reportfold.sources import archives, csvio, pages, parse
+from reportfold.sources import archives, csvio, pages, parse, published
 from reportfold.sources.tables import read_table, read_tables
 from reportfold.streaming import releases as streaming
 
@@ -37,9 +38,56 @@ def _dedup_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return read_tables(spark, root, *DEDUP_INPUTS)
 
 
-def _new_out(spark: SparkSession, root: str, *parts: str) -> str:
-    """A new folder for one run of a job, so that results of earlier runs stay readable."""
-    return _out(spark, root, *parts, uuid.uuid4().hex)
+def published_tables(spark: SparkSession, root: str) -> str:
+    """The folder below which the jobs publish what they made from ``root``; see ``sources.published``."""
+    return _out(spark, root, "published")
+
+
+def _publish(spark: SparkSession, root: str, name: str, table: DataFrame, inputs: str | None = None) -> DataFrame:
+    return published.publish(spark, published_tables(spark, root), {name: table}, inputs)[name]
+
+
+def _inputs(spark: SparkSession, root: str, *names: str) -> str:
+    """Names the present files of some tables, and how the jobs of this library treat them."""
+    return "1:" + published.input_version(read_tables(spark, root, *names).values())
+
+
+# ---- surviving reports --------------------------------------------------------------------------
+
+def _deduplicated(spark: SparkSession, root: str, name: str, tables: dict[str, DataFrame], inputs: str) -> DataFrame:
+    """De-duplicate ``tables`` and publish the profiles of the surviving reports."""
+    return _publish(spark, root, name, dedup.run(tables, distinct_reports=False).surviving_profiles, inputs)
+
+
+def _surviving_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of the reports that survive de-duplication of the loaded tables."""
+    inputs = _inputs(spark, root, *DEDUP_INPUTS)
+    found = published.current(spark, published_tables(spark, root), "surviving_profiles", inputs)
+    return found if found is not None else _deduplicated(spark, root, "surviving_profiles", _dedup_tables(spark, root), inputs)
+
+
+def _landed_tables(spark: SparkSession, root: str, anew: bool = False) -> dict[str, DataFrame]:
+    """The 14 tables of the landed releases (release, then the layout's columns), ingested if they have
+    changed since, or ``anew``."""
+    place, inputs = published_tables(spark, root), _inputs(spark, root, "archive_lines")
+    names = [f"landed_{name}" for name in LAYOUTS]
+    found = published.catalog(spark, place)
+    if anew or any(name not in found or found[name]["inputs"] != inputs for name in names):
+        folder = f"{place}/landed/{uuid.uuid4().hex}"
+        ingest.ingest_releases(_lines(spark, root), folder)
+        published.announce(spark, place, {f"landed_{n}": f"{folder}/{n}" for n in [*LAYOUTS, "members", "ingest_audit"]}, inputs)
+        found = published.catalog(spark, place)
+    return {name: ingest.read_table(spark, found[f"landed_{name}"]["folder"], lay) for name, lay in LAYOUTS.items()}
+
+
+def _surviving_profiles_with_landed(spark: SparkSession, root: str, anew: bool = False) -> DataFrame:
+    """Profiles of the reports that survive de-duplication of the loaded tables and the landed releases."""
+    inputs = _inputs(spark, root, *DEDUP_INPUTS, "archive_lines")
+    found = None if anew else published.current(spark, published_tables(spark, root), "surviving_profiles_with_landed", inputs)
+    if found is not None:
+        return found
+    tables = ingest.extend_report_tables(_dedup_tables(spark, root), _landed_tables(spark, root, anew))
+    return _deduplicated(spark, root, "surviving_profiles_with_landed", tables, inputs)
 
 
 # ---- cross-era tables -------------------------------------------------------------------------
@@ -153,8 +201,9 @@ def surviving_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deduplicate_cases(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: the unique-case table, written below the shared folder and read back."""
-    return dedup.deduplicate_cases(_dedup_tables(spark, root), _new_out(spark, root, "unique_all_case"))
+    """Flagship: the unique-case table, published below the shared folder and read back."""
+    found = _deduplicated(spark, root, "surviving_profiles", _dedup_tables(spark, root), _inputs(spark, root, *DEDUP_INPUTS))
+    return _publish(spark, root, "unique_all_case", survivors.report_keys(found))
 
 
 def dedup_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +212,7 @@ def dedup_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _survivors(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.run(_dedup_tables(spark, root), distinct_reports=False).unique_cases
+    return survivors.report_keys(_surviving_profiles(spark, root))
 
 
 def surviving_drugs(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +230,24 @@ def surviving_outcomes(spark: SparkSession, root: str) -> DataFrame:
                                       list(LAYOUTS["outc"].columns) + ["isr"], _survivors(spark, root))
 
 
+def drug_reaction_signals(spark: SparkSession, root: str) -> DataFrame:
+    """How much more often each reaction is reported with a drug than without it."""
+    tables = read_tables(spark, root, "drug", "reac", "drug_legacy", "reac_legacy")
+    return signals.drug_reaction_signals(tables, _survivors(spark, root))
+
+
+def drug_outcome_trends(spark: SparkSession, root: str) -> DataFrame:
+    """How many reports had each outcome, for each drug and year."""
+    tables = read_tables(spark, root, "drug", "outc", "drug_legacy", "outc_legacy")
+    return signals.drug_outcome_trends(tables, _surviving_profiles(spark, root))
+
+
+def product_reports(spark: SparkSession, root: str) -> DataFrame:
+    """How many reports name each licensed application of the product list."""
+    return signals.product_reports(load_reference_data(spark, root), read_table(spark, root, "drug"),
+                                   read_table(spark, root, "drug_legacy"), _survivors(spark, root))
+
+
 # ---- data quality -----------------------------------------------------------------------------
 
 def duplicate_report_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -254,8 +321,8 @@ def product_form_route(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_reference_data(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.load_reference_data(_lines(spark, root), read_table(spark, root, "country_code"),
-                                      _new_out(spark, root, "nda"))
+    """The product list of the latest product archive, published after its checks."""
+    return _publish(spark, root, "nda", ingest.reference_products(_lines(spark, root), read_table(spark, root, "country_code")))
 
 
 def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -265,47 +332,52 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_releases(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.ingest_releases(_lines(spark, root), _new_out(spark, root, "ingested"))
+    """Ingest the landed releases into 14 published tables; return members and rows of each."""
+    _landed_tables(spark, root, anew=True)
+    place = published_tables(spark, root)
+    return ingest.ingest_summary(*(published.current(spark, place, f"landed_{t}") for t in ("members", "ingest_audit")))
 
 
 def normalized_demo_csv(spark: SparkSession, root: str) -> DataFrame:
     """parse_demo written as headerless comma-separated files per release and read back."""
     lines = _lines(spark, root)
     parsed = ingest.with_release(parse.parse(lines, CURRENT, "demo"), archives.route_members(lines))
-    path = _new_out(spark, root, "normalized_csv", "demo")
+    path = f"{published_tables(spark, root)}/normalized_demo_csv/{uuid.uuid4().hex}"
     csvio.write_normalized_csv(parsed, LAYOUTS["demo"], path)
     return csvio.read_normalized_csv(spark, LAYOUTS["demo"], path)
 
 
-def _ingested_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Parse the landed releases and write the 14 tables as ingest_releases does; return them."""
-    out = _new_out(spark, root, "ingested")
-    summary = ingest.ingest_releases(_lines(spark, root), out)
-    present = {(r["era"], r["entity"]) for r in summary.select("era", "entity").collect()}
-    return {ingest.table_name(era, entity): ingest.read_ingested(spark, out, era, entity)
-            for era, entity in present}
+def load_normalized_tables(spark: SparkSession, root: str) -> DataFrame:
+    """All 14 tables of the landed releases written as headerless comma-separated files and loaded back."""
+    place = f"{published_tables(spark, root)}/normalized_csv"
+    folder = f"{place}/{uuid.uuid4().hex}"
+    for name, table in _landed_tables(spark, root).items():
+        csvio.write_normalized_csv(table, LAYOUTS[name], f"{folder}/{name}")
+    published.announce(spark, place, {name: f"{folder}/{name}" for name in LAYOUTS})
+    return csvio.as_one_table(csvio.load_normalized_tables(
+        spark, {name: t["folder"] for name, t in published.catalog(spark, place).items()}))
 
 
-def _extended_survivors(spark: SparkSession, root: str, ingested: dict[str, DataFrame]) -> DataFrame:
-    tables = ingest.extend_report_tables(_dedup_tables(spark, root), ingested)
-    return dedup.deduplicate_cases(tables, _new_out(spark, root, "unique_all_case_with_releases"))
+def skipped_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members of the landed archives that the ingest leaves out, with the reason."""
+    return archives.skipped_members(_lines(spark, root))
 
 
 def releases_to_unique_cases(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed releases, append them to the loaded report tables, de-duplicate everything."""
-    return _extended_survivors(spark, root, _ingested_tables(spark, root))
+    found = _surviving_profiles_with_landed(spark, root, anew=True)
+    return _publish(spark, root, "unique_all_case_with_landed", survivors.report_keys(found))
 
 
-def _empty_like(spark: SparkSession, era: str, entity: str) -> DataFrame:
-    return spark.createDataFrame([], LAYOUTS[ingest.table_name(era, entity)].schema)
+def unique_case_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the landed releases change in the unique-case list."""
+    return changes.table_changes(_survivors(spark, root), survivors.report_keys(_surviving_profiles_with_landed(spark, root)), "caseid")
 
 
 def _surviving_landed(spark: SparkSession, root: str, entity: str, renames: dict[str, str]) -> DataFrame:
-    ingested = _ingested_tables(spark, root)
-    survivors = _extended_survivors(spark, root, ingested)
-    current = ingested.get(entity) or _empty_like(spark, CURRENT, entity)
-    legacy = ingested.get(f"{entity}_legacy") or _empty_like(spark, LEGACY, entity)
-    return combine.surviving_distinct(current, legacy, list(LAYOUTS[entity].columns) + ["isr"], survivors, renames)
+    landed = _landed_tables(spark, root)
+    return combine.surviving_distinct(landed[entity], landed[f"{entity}_legacy"], list(LAYOUTS[entity].columns) + ["isr"],
+                                      survivors.report_keys(_surviving_profiles_with_landed(spark, root)), renames)
 
 
 def surviving_indications(spark: SparkSession, root: str) -> DataFrame:
@@ -318,6 +390,22 @@ def surviving_therapies(spark: SparkSession, root: str) -> DataFrame:
     return _surviving_landed(spark, root, "ther", {"drug_seq": "dsg_drug_seq"})
 
 
+def surviving_report_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Report sources of the landed releases whose report survives de-duplication over all data."""
+    return _surviving_landed(spark, root, "rpsr", {})
+
+
+def refresh_report_database(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the whole report database, all tables in one step; return the rows of each."""
+    lines, place = _lines(spark, root), _out(spark, root, "report_database")
+    tables = read_tables(spark, root, *REPORT_TABLES, "country_code")
+    products = ingest.reference_products(lines, tables["country_code"])  # fails before anything is published
+    made = database.report_tables(tables, _landed_tables(spark, root), products,
+                                  survivors.report_keys(_surviving_profiles_with_landed(spark, root)))
+    published.publish(spark, place, made)
+    return database.row_counts({name: published.current(spark, place, name) for name in made})
+
+
 # ---- listing pages ----------------------------------------------------------------------------
 
 def page_archive_links(spark: SparkSession, root: str) -> DataFrame:

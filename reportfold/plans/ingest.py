@@ -18,9 +18,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reportfold.functions.text import drop_final_cr, split_fields
-from reportfold.layouts import CURRENT, ENTITIES, LEGACY, PRODUCT_FILES, layout
+from reportfold.layouts import CURRENT, ENTITIES, LEGACY, PRODUCT_FILES, Layout, layout
 from reportfold.operators.joins import bounded_broadcast
 from reportfold.sources import archives, parse
 
@@ -121,15 +122,26 @@ def ingest_releases(lines: DataFrame, output: str, parallel_writes: int = 4) ->
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         list(pool.map(write, ERA_ENTITIES))
-    # rows_written of the audit counts exactly the rows each table received.
+    return ingest_summary(members, audit)
+
+
+def ingest_summary(members: DataFrame, audit: DataFrame) -> DataFrame:
+    """era, entity, members, rows per ingested table. The audit's rows_written are the rows each received."""
+    routed = members.where(F.col("status") == "routed")
     return (routed.join(audit, ["archive", "member"]).groupBy("era", "entity")
             .agg(F.count(F.lit(1)).cast("bigint").alias("members"),
                  F.sum("rows_written").cast("bigint").alias("rows")))
 
 
+def read_table(spark: SparkSession, folder: str, lay: Layout) -> DataFrame:
+    """An ingested table: release, then the columns of its layout."""
+    schema = StructType([*lay.schema.fields, StructField("release", StringType())])
+    return spark.read.schema(schema).parquet(folder).select("release", *lay.columns)
+
+
 def read_ingested(spark: SparkSession, output: str, era: str, entity: str) -> DataFrame:
     """An ingested table in its layout order (the release partition dropped)."""
-    return spark.read.parquet(f"{output}/{table_name(era, entity)}").select(*layout(era, entity).columns)
+    return read_table(spark, f"{output}/{table_name(era, entity)}", layout(era, entity)).drop("release")
 
 
 def latest_product_archive(lines: DataFrame) -> str:
@@ -156,14 +168,13 @@ def check_country_names(country_code: DataFrame) -> None:
                          + ", ".join(r["n"] for r in first))
 
 
-def load_reference_data(lines: DataFrame, country_code: DataFrame, output: str) -> DataFrame:
-    """Write the product table of the latest complete product archive, with drug_form and route,
-    replacing the previous one; check the country lookup first. Nothing is written on failure."""
+def reference_products(lines: DataFrame, country_code: DataFrame) -> DataFrame:
+    """The products of the latest product archive, with drug_form and route. Raises when no archive has
+    landed, the latest is incomplete, or the country lookup is ambiguous."""
     name = latest_product_archive(lines)
     check_country_names(country_code)
     products = parse.split_form_route(parse.parse_products(lines).where(F.col("archive") == name))
-    products.drop("archive", "line_no").write.mode("overwrite").parquet(output)
-    return lines.sparkSession.read.parquet(output)
+    return products.drop("archive", "line_no")
 
 
 def with_release(parsed: DataFrame, routes: DataFrame) -> DataFrame:

@@ -111,6 +111,14 @@ def route_members(lines: DataFrame) -> DataFrame:
         F.when(entity.isin(*ENTITIES), F.lit("routed")).otherwise(F.lit("skipped")).alias("status"))
 
 
+def skipped_members(lines: DataFrame) -> DataFrame:
+    """archive, member, reason, lines: report files that the ingest skips, with their number of lines."""
+    entity = F.col("entity")
+    reason = (F.when(entity == "stat", "stat file").when(entity == "dele", "deleted-case list").otherwise("unknown entity"))
+    skipped = route_members(lines).where(F.col("status") == "skipped").select("archive", "member", reason.alias("reason"))
+    return skipped.join(archive_members(lines).select("archive", "member", "lines"), ["archive", "member"])
+
+
 def member_headers(lines: DataFrame) -> DataFrame:
     """archive, member, header: each member's line 1 without a final carriage return."""
     return (lines.where(F.col("line_no") == 1)

@@ -9,10 +9,13 @@ stays inside its quotes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reportfold.layouts import Layout
+from reportfold.layouts import LAYOUTS, Layout
 
 CSV_OPTIONS = {
     "sep": ",",
@@ -46,17 +49,14 @@ def read_normalized_csv(spark: SparkSession, lay: Layout, path: str, partition_b
     return df.select(partition_by, *lay.columns)
 
 
-def load_normalized_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """Every table of the layout registry written by :func:`write_normalized_csv` below ``root``
-    (one folder per table), read back by position."""
-    from reportfold.layouts import LAYOUTS
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = {}
-    for name, lay in LAYOUTS.items():
-        path = f"{root.rstrip('/')}/{name}"
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        if hpath.getFileSystem(conf).exists(hpath):
-            out[name] = read_normalized_csv(spark, lay, path)
-    return out
+def load_normalized_tables(spark: SparkSession, folders: dict[str, str]) -> dict[str, DataFrame]:
+    """Tables of the layout registry written by :func:`write_normalized_csv`, each read back from its
+    folder by position."""
+    return {name: read_normalized_csv(spark, LAYOUTS[name], folder) for name, folder in folders.items()}
+
+
+def as_one_table(tables: dict[str, DataFrame]) -> DataFrame:
+    """era, entity, release and fields, the values of the layout's columns in order, for each row of ``tables``."""
+    return reduce(DataFrame.unionByName, [
+        table.select(F.lit(LAYOUTS[name].era).alias("era"), F.lit(LAYOUTS[name].entity).alias("entity"), "release",
+                     F.array(*LAYOUTS[name].columns).alias("fields")) for name, table in tables.items()])

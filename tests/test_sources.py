@@ -48,7 +48,7 @@ def test_normalized_tables_load_by_registry(spark, scratch):
     outc = table(spark, "outc_legacy", [dict(isr="7001", outc_cod="DE")]).withColumn("release", F.lit("12Q3"))
     csvio.write_normalized_csv(demo, LAYOUTS["demo"], f"{scratch}/norm/demo")
     csvio.write_normalized_csv(outc, LAYOUTS["outc_legacy"], f"{scratch}/norm/outc_legacy")
-    loaded = csvio.load_normalized_tables(spark, f"{scratch}/norm")
+    loaded = csvio.load_normalized_tables(spark, {name: f"{scratch}/norm/{name}" for name in ("demo", "outc_legacy")})
     assert set(loaded) == {"demo", "outc_legacy"}
     assert [tuple(r) for r in loaded["outc_legacy"].collect()] == [("12Q3", "7001", "DE")]
 
