@@ -12,8 +12,8 @@ MAX_SHARE = 0.1  # of a site's pages that may hold a line
 LEAST_PAGES = 5  # that hold a line before it can count as boilerplate
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>"
-_BLOCK = r"(?i)</?(?:p|div|br|li|ul|ol|tr|td|th|table|h[1-6]|nav|article|section|header|footer|aside|main|body|html|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>"
-_TAG = r"</?[A-Za-z](?:\"[^\"]*\"|'[^']*'|[^'\">])*>"
+_BLOCK = r"(?i)</?(?:p|div|br|li|ul|ol|tr|td|th|table|h[1-6]|nav|article|section|header|footer|aside|main|body|html|title)\b(?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+>"
+_TAG = r"</?[A-Za-z](?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+>"
 
 
 def html_text(html: Column) -> Column:
