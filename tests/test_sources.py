@@ -89,3 +89,19 @@ def test_unreadable_zips_are_named(spark):
                                  "archive string, content binary, landed_at timestamp")  # made up for the test
     assert {r.archive for r in archives.unreadable_zips(zips).collect()} == {"bad.zip", "none.zip"}
     assert archives.zip_lines(zips).isEmpty()
+
+
+def test_links_of_unusual_pages(spark):
+    from reportfold.sources import pages
+
+    # Made up for the test.
+    cases = ['<a title="see href=/UCM0.zip" href="/UCM1.zip">ASCII</a>',
+             '<a href="/UCM2.zip?a=1&#38;b=2&copy=3&amp;d">A&#83;C&#x49;I</a>',
+             f'<a data-x="{"y" * 1_000_000}" {"b=c " * 50_000} href=/UCM3.zip>ASCII</a>',
+             "<A name=top>ASCII UCM zip</A><a HREF='/UCM4.zip'\n>the <b>ASCII</b> file</a> ASCII",
+             "<a href>ASCII</a>", "", None]
+    df = spark.createDataFrame([(i, "https://host.example/", h) for i, h in enumerate(cases)], "page_id long, url string, html string")
+    assert {r.page_id: r.url for r in pages.page_archive_links(df).collect()} == {
+        0: "https://host.example/UCM1.zip", 1: "https://host.example/UCM2.zip?a=1&b=2&copy=3&d",
+        2: "https://host.example/UCM3.zip", 3: "https://host.example/UCM4.zip"}
+    assert {r.page_id for r in pages.first_page_link(df).collect()} == {0, 1, 2, 3}
