@@ -52,6 +52,13 @@ def clean_header_name(name: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(name, "^﻿", "")))
 
 
+def tidy_name(name: Column) -> Column:
+    """A name in upper case without outer white space and with single spaces inside; NULL if nothing is left.
+    White space is all that Unicode counts as such."""
+    words = F.regexp_replace(name, r"\p{IsWhite_Space}+", " ")
+    return nullif_empty(F.upper(F.btrim(words)))
+
+
 def term_list(value: str) -> Column:
     """Aggregate over column ``value``: its non-NULL values sorted by code point, joined with '|',
     then upper-cased in full Unicode.

@@ -13,15 +13,19 @@ import hashlib
 import logging
 import os
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reportfold.layouts import CURRENT, LAYOUTS, LEGACY, REPORT_TABLES
+from reportfold.functions.text import tidy_name
+from reportfold.layouts import CURRENT, LAYOUTS, LEGACY, REPORT_TABLES, with_rules
 from reportfold.operators import changes, combine, impute, profiles, quality, signals, survivors
 from reportfold.plans import database, dedup, ingest
 from reportfold.session import materialize, output_dir
-from reportfold.sources import archives, csvio, pages, parse, published
-from reportfold.sources.tables import read_table, read_tables
+from reportfold.sources import archives, csvio, pages, parse, published, zips
+from reportfold.sources.tables import extend_country_codes, read_country_codes, read_table, read_tables
 from reportfold.streaming import releases as streaming
 
 DEDUP_INPUTS = ("demo", "drug", "reac", "demo_legacy", "drug_legacy", "reac_legacy", "country_code")
@@ -66,6 +70,26 @@ def _surviving_profiles(spark: SparkSession, root: str) -> DataFrame:
     return found if found is not None else _deduplicated(spark, root, "surviving_profiles", _dedup_tables(spark, root), inputs)
 
 
+def ingest_with_rules(spark: SparkSession, root: str, rules: dict[str, Callable[[DataFrame], DataFrame]]) -> dict[str, DataFrame]:
+    """Ingest the landed releases with cleaning rules for some tables; return all 14 tables by name, with the
+    archive, member and line_no of every row."""
+    place = f"{published_tables(spark, root)}/with_rules"
+    folder = f"{place}/{uuid.uuid4().hex}"
+    ingest.ingest_releases(_lines(spark, root), folder, layouts=with_rules(rules))
+    published.announce(spark, place, {name: f"{folder}/{name}" for name in LAYOUTS})
+    return {name: published.current(spark, place, name) for name in LAYOUTS}
+
+
+def ingest_with_cleaning_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The drug names of the landed releases, ingested without stray white space and in upper case."""
+    def tidy(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("drugname", tidy_name(F.col("drugname")))
+
+    tables = ingest_with_rules(spark, root, {"drug": tidy, "drug_legacy": tidy})
+    return reduce(DataFrame.unionByName, [tables[name].select(F.lit(LAYOUTS[name].era).alias("era"), *parse.KEYS, "drugname")
+                                          for name in ("drug", "drug_legacy")])
+
+
 def _landed_tables(spark: SparkSession, root: str, anew: bool = False) -> dict[str, DataFrame]:
     """The 14 tables of the landed releases (release, then the layout's columns), ingested if they have
     changed since, or ``anew``."""
@@ -265,11 +289,16 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zip_archive_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of the landed zip archives; unreadable ones are named in the log."""
-    zips = read_table(spark, root, "archive_zips")
-    for row in archives.unreadable_zips(zips).toLocalIterator():
-        logging.getLogger(__name__).warning("not a readable zip archive: %s", row["archive"])
-    return archives.zip_lines(zips)
+    """Lines of the landed zip archives; unreadable archives and members are named in the log."""
+    return member_lines(read_table(spark, root, "archive_zips")).drop("encoding")
+
+
+def member_lines(archive_zips: DataFrame) -> DataFrame:
+    """Lines of zip archives, with the encoding of each member."""
+    lines, unreadable = zips.read_zips(archive_zips)
+    for row in unreadable.toLocalIterator():
+        logging.getLogger(__name__).warning("not readable: %s in archive %s", row["member"] or "everything", row["archive"])
+    return lines
 
 
 def archive_members(spark: SparkSession, root: str) -> DataFrame:
@@ -312,6 +341,11 @@ parse_rpsr_legacy = _parser(LEGACY, "rpsr")
 parse_ther_legacy = _parser(LEGACY, "ther")
 
 
+def load_country_lookup(spark: SparkSession, root: str, published_list: str, further_names: DataFrame) -> DataFrame:
+    """The country lookup from the published comma-separated list and further names, published as a table."""
+    return _publish(spark, root, "country_code", extend_country_codes(read_country_codes(spark, published_list), further_names))
+
+
 def parse_products(spark: SparkSession, root: str) -> DataFrame:
     return parse.parse_products(_lines(spark, root))
 

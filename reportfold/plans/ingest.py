@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from reportfold.functions.text import drop_final_cr, split_fields
-from reportfold.layouts import CURRENT, ENTITIES, LEGACY, PRODUCT_FILES, Layout, layout
+from reportfold.layouts import CURRENT, ENTITIES, LAYOUTS, LEGACY, PRODUCT_FILES, Layout, layout
 from reportfold.operators.joins import bounded_broadcast
 from reportfold.sources import archives, parse
 
@@ -47,9 +47,14 @@ def stage_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
             .select("era", "entity", "release", "archive", "member", "line_no", "line", "header", "fields"))
 
 
-def bind_staged(staged: DataFrame, members: DataFrame, era: str, entity: str) -> DataFrame:
-    """Rows of one era-entity table from staged lines: keys, release, then the layout columns."""
-    lay = layout(era, entity)
+def bind_staged(staged: DataFrame, members: DataFrame, lay: Layout) -> DataFrame:
+    """Rows of one table from staged lines: keys, release, then the layout columns, after the layout's rule."""
+    rows = _bound(staged, members, lay)
+    return rows if lay.transform is None else lay.transform(rows).select(*rows.columns)
+
+
+def _bound(staged: DataFrame, members: DataFrame, lay: Layout) -> DataFrame:
+    era, entity = lay.era, lay.entity
     keep = parse.KEYS + ("release",)
     part = staged.where((F.col("era") == era) & (F.col("entity") == entity))
     if era == CURRENT:
@@ -96,9 +101,10 @@ def ingest_audit(staged: DataFrame, members: DataFrame) -> DataFrame:
                                for c in ("rows_read", "rows_written", "rows_malformed")])
 
 
-def ingest_releases(lines: DataFrame, output: str, parallel_writes: int = 4) -> DataFrame:
+def ingest_releases(lines: DataFrame, output: str, parallel_writes: int = 4, layouts: dict[str, Layout] = LAYOUTS) -> DataFrame:
     """Write the 14 report tables (partitioned by release), the member table and the audit below
     ``output``, replacing earlier output; return era, entity, members, rows per ingested table.
+    Tables keep the archive, member and line_no of every row. ``layouts`` may carry cleaning rules.
 
     The tables are independent, so up to ``parallel_writes`` of them are written at once (Spark
     runs jobs submitted from several threads side by side on the same executors).
@@ -116,7 +122,7 @@ def ingest_releases(lines: DataFrame, output: str, parallel_writes: int = 4) ->
 
     def write(era_entity):
         era, entity = era_entity
-        table = bind_staged(staged, members, era, entity).drop("archive", "member", "line_no").write.mode("overwrite")
+        table = bind_staged(staged, members, layouts[table_name(era, entity)]).write.mode("overwrite")
         # Without partitions an empty table keeps its columns.
         (table.partitionBy("release") if era_entity in present else table).parquet(f"{output}/{table_name(era, entity)}")
 

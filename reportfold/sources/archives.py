@@ -5,26 +5,17 @@ landed_at. An archive or member landed twice repeats its rows; rows equal in (ar
 line_no) are copies. Only small per-member summaries (names, headers) are ever gathered; the lines
 themselves stay distributed.
 
-A zip archive on storage becomes such lines with :func:`read_zip_archives`, which opens each zip
-inside a task.
+Zip archives become such lines with :func:`reportfold.sources.zips.read_zips`.
 """
 
 from __future__ import annotations
 
-import io
-import lzma
-import zipfile
-import zlib
-from itertools import islice
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from reportfold.functions.text import drop_final_cr
 from reportfold.layouts import CURRENT, ENTITIES, LEGACY, PRODUCT_FILES
-from reportfold.operators.joins import bounded_broadcast
 
 LINE_SCHEMA = StructType([
     StructField("archive", StringType(), False),
@@ -135,103 +126,3 @@ def header_layouts(lines: DataFrame) -> DataFrame:
     """era, entity, header, members: the distinct header lines of routed members."""
     return (routed_members(lines).where(F.col("header").isNotNull())
             .groupBy("era", "entity", "header").agg(F.count(F.lit(1)).cast("bigint").alias("members")))
-
-
-def routed_lines(lines: DataFrame, routed: DataFrame | None = None) -> DataFrame:
-    """Distinct non-empty lines of routed members, final carriage return removed, with the
-    member's era, entity, release and header."""
-    routed = routed if routed is not None else routed_members(lines)
-    info = bounded_broadcast(routed.select("archive", "member", "era", "entity", "release", "header"))
-    text = drop_final_cr(F.col("line"))
-    return (distinct_lines(lines.join(info, ["archive", "member"]))
-            .withColumn("line", text).where(F.col("line") != ""))
-
-
-def read_zip_archives(spark: SparkSession, path: str, landed_at: Column | None = None) -> DataFrame:
-    """Lines of the text members of zip archives under ``path``, in the ``lines`` layout.
-
-    Each archive is opened inside one task (archives do not split) and its members are streamed
-    out in bounded Arrow batches; a repartition afterwards spreads the lines.
-    """
-    raw = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]").load(path)
-
-    def explode_zips(batches):
-        import io
-        import zipfile
-
-        import pyarrow as pa
-
-        out_schema = pa.schema([("archive", pa.string()), ("member", pa.string()), ("line_no", pa.int64()),
-                                ("line", pa.string()), ("landed_at", pa.timestamp("us", tz="UTC"))])
-        limit = 65536
-        for batch in batches:
-            for row in batch.to_pylist():
-                name = row["path"].rsplit("/", 1)[-1]
-                buf = {k: [] for k in out_schema.names}
-                with zipfile.ZipFile(io.BytesIO(row["content"])) as zf:
-                    for info in zf.infolist():
-                        if info.is_dir():
-                            continue
-                        with zf.open(info) as fh:
-                            for i, raw_line in enumerate(fh, start=1):
-                                buf["archive"].append(name)
-                                buf["member"].append(info.filename)
-                                buf["line_no"].append(i)
-                                buf["line"].append(raw_line.rstrip(b"\n").decode("utf-8", "replace"))
-                                buf["landed_at"].append(row["modificationTime"])
-                                if len(buf["line"]) >= limit:
-                                    yield pa.RecordBatch.from_pydict(buf, schema=out_schema)
-                                    buf = {k: [] for k in out_schema.names}
-                if buf["line"]:
-                    yield pa.RecordBatch.from_pydict(buf, schema=out_schema)
-
-    out = raw.select("path", "modificationTime", "content").mapInArrow(explode_zips, LINE_SCHEMA)
-    return out if landed_at is None else out.withColumn("landed_at", landed_at)
-
-
-def _readable_zip(content: bytes) -> zipfile.ZipFile | None:
-    """The zip file, or None if it or one of its members cannot be read."""
-    try:
-        found = zipfile.ZipFile(io.BytesIO(content))
-        return None if found.testzip() else found
-    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError, TypeError):
-        return None
-
-
-def unreadable_zips(zips: DataFrame) -> DataFrame:
-    """``archive`` of each row of ``zips`` (archive, content) that is not a readable zip file."""
-    def run(batches):
-        for batch in batches:
-            bad = [_readable_zip(content.as_py()) is None for content in batch.column("content")]
-            yield batch.select(["archive"]).filter(pa.array(bad, pa.bool_()))
-
-    return zips.select("archive", "content").mapInArrow(run, "archive string")
-
-
-def zip_lines(zips: DataFrame) -> DataFrame:
-    """Lines of the kept members of ``zips`` (archive, content, landed_at), in the ``lines`` layout.
-
-    Kept are text files in a folder that begins with "a", and every file of a product archive. Tasks
-    hold the lines of one archive in bounded batches. Unreadable zips give none.
-    """
-    def run(batches):
-        for batch in batches:
-            for archive, content, landed_at in zip(*(batch.column(c) for c in ("archive", "content", "landed_at"))):
-                found = _readable_zip(content.as_py())
-                members = {i.filename: i for i in found.infolist() if not i.is_dir()} if found else {}
-                product = not members.keys().isdisjoint(PRODUCT_FILES)
-                for name, info in members.items():
-                    if product or name[:1] in ("a", "A") and "/" in name and name.lower().endswith(".txt"):
-                        with found.open(info) as file:
-                            at = 1
-                            while lines := [x.removesuffix(b"\n").decode("utf-8", "replace") for x in islice(file, 65536)]:
-                                n = len(lines)
-                                yield pa.RecordBatch.from_arrays(
-                                    [pa.array([archive.as_py()] * n, pa.string()), pa.array([name] * n, pa.string()),
-                                     pa.array(range(at, at + n), pa.int64()), pa.array(lines, pa.string()),
-                                     pa.array([landed_at.as_py()] * n, landed_at.type)],
-                                    ["archive", "member", "line_no", "line", "landed_at"])
-                                at += n
-
-    kept = zips.select("archive", "content", "landed_at")
-    return kept.mapInArrow(run, f"archive string, member string, line_no bigint, line string, landed_at {kept.schema['landed_at'].dataType.simpleString()}")

@@ -2,10 +2,11 @@
 
 Archive lines arrive as a file stream (Parquet files of the ``lines`` layout). Each micro-batch:
 
-1. stores its lines under ``<output>/landed/batch=<id>`` (overwritten if the batch is retried);
-2. re-parses every archive the batch touched, from all lines landed so far (copies and members
+1. stores its lines under ``<output>/landed/archive=<name>/batch=<id>`` (replaced if the batch is retried);
+2. re-parses every archive the batch touched, from all lines of it that landed so far (copies and members
    delivered twice collapse), and replaces those archives' partitions of the 14 tables and of the
-   member table (dynamic partition overwrite), so a retried or repeated delivery adds nothing.
+   member table (dynamic partition overwrite), so a retried or repeated delivery adds nothing. Lines of
+   other archives are not read.
 
 Progress lives in the stream checkpoint, so a stopped query resumes where it left off. Lines of old
 releases that land late are simply parsed; nothing is dropped as late.
@@ -27,7 +28,7 @@ from reportfold.plans import dedup, ingest
 from reportfold.operators import survivors
 from reportfold.operators.joins import bounded_broadcast
 from reportfold.sources.archives import LINE_SCHEMA
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Buckets of the case-keyed state tables: only the buckets a batch touches are rewritten.
 STATE_BUCKETS = 64
@@ -45,20 +46,26 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def landed_lines(spark: SparkSession, output: str, archives: list[str]) -> DataFrame:
+    """All landed lines of some archives; the folders of others are left out of the scan."""
+    schema = StructType([*LINE_SCHEMA.fields, StructField("batch", LongType())])
+    landed = spark.read.schema(schema).parquet(f"{output}/landed")
+    return landed.where(F.col("archive").isin(archives)).select(*LINE_SCHEMA.names)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, output: str) -> list[str]:
     """Store one micro-batch of lines and re-parse the archives it touched; returns their names."""
     spark = batch.sparkSession
-    batch.write.mode("overwrite").parquet(f"{output}/landed/batch={batch_id}")
+    _overwrite_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{output}/landed", "archive", "batch")
     touched = [r["archive"] for r in batch.select("archive").distinct().collect()]
     if not touched:
         return touched
-    landed = spark.read.schema(LINE_SCHEMA).parquet(f"{output}/landed")
-    lines = landed.where(F.col("archive").isin(touched))
+    lines = landed_lines(spark, output, touched)
     members = ingest.member_table(lines).checkpoint(eager=True)
     _overwrite_partitions(members, f"{output}/members", "archive")
     staged = ingest.stage_lines(lines, members).checkpoint(eager=True)
     for era, entity in ingest.ERA_ENTITIES:
-        rows = ingest.bind_staged(staged, members, era, entity).drop("line_no")
+        rows = ingest.bind_staged(staged, members, layout(era, entity)).drop("line_no")
         _overwrite_partitions(rows, f"{output}/{ingest.table_name(era, entity)}", "release", "archive")
     return touched
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reports import table
 
 from reportfold.layouts import LAYOUTS
-from reportfold.sources import archives, csvio, tables
+from reportfold.sources import archives, csvio, tables, zips
 
 
 def test_zip_archives_become_lines(spark, scratch):
@@ -22,13 +22,12 @@ def test_zip_archives_become_lines(spark, scratch):
     os.makedirs(folder)
     with open(os.path.join(folder, "UCM1.zip"), "wb") as fh:
         fh.write(buf.getvalue())
-    lines = archives.read_zip_archives(spark, folder)
+    lines, _ = zips.read_zips(zips.landed_zips(spark, folder))
     got = sorted((r.archive, r.member, r.line_no, r.line) for r in lines.collect())
     assert got == [("UCM1.zip", "ASCII/STAT24Q3.TXT", 1, "x"),
                    ("UCM1.zip", "ascii/DEMO24Q3.TXT", 1, "primaryid$caseid"),
                    ("UCM1.zip", "ascii/DEMO24Q3.TXT", 2, "1$10\r"),
-                   ("UCM1.zip", "ascii/DEMO24Q3.TXT", 3, "2$20"),
-                   ("UCM1.zip", "doc/notes.txt", 1, "notes")]
+                   ("UCM1.zip", "ascii/DEMO24Q3.TXT", 3, "2$20")]
     kept = {r.member for r in archives.archive_members(lines).collect()}
     assert kept == {"ascii/DEMO24Q3.TXT", "ASCII/STAT24Q3.TXT"}
 
@@ -84,11 +83,36 @@ def test_lines_of_landed_zips(spark, data_dir):
     assert got.count() == expected.count() > 0 and got.exceptAll(expected).isEmpty()
 
 
-def test_unreadable_zips_are_named(spark):
-    zips = spark.createDataFrame([("bad.zip", bytearray(b"no zip"), None), ("none.zip", None, None)],
-                                 "archive string, content binary, landed_at timestamp")  # made up for the test
-    assert {r.archive for r in archives.unreadable_zips(zips).collect()} == {"bad.zip", "none.zip"}
-    assert archives.zip_lines(zips).isEmpty()
+def test_damaged_members_and_other_encodings(spark):
+    # Made-up archives: one with a damaged member and one in another encoding, one that is no zip file.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("ascii/DEMO24Q3.TXT", "Åland\n\ufeffSão Tomé\r\n")
+        zf.writestr("ascii/DRUG24Q3.TXT", "café\n\nnaïve".encode("latin-1"))
+        zf.writestr("ascii/REAC24Q3.TXT", "".join(f"{i * i}$" for i in range(1000)))
+        zf.writestr("ascii/OUTC24Q3.TXT", "")
+    content = bytearray(buf.getvalue())
+    damaged = content.index(b"ascii/REAC24Q3.TXT") + 200
+    content[damaged:damaged + 20] = b"\0" * 20
+    table = spark.createDataFrame([("a.zip", content, None), ("bad.zip", bytearray(b"no zip"), None), ("none.zip", None, None)],
+                                  "archive string, content binary, landed_at timestamp")
+    lines, unreadable = zips.read_zips(table)
+    assert {tuple(r) for r in unreadable.collect()} == {("a.zip", "ascii/REAC24Q3.TXT"), ("bad.zip", None), ("none.zip", None)}
+    assert sorted(tuple(r) for r in lines.select("member", "line_no", "line", "encoding").collect()) == [
+        ("ascii/DEMO24Q3.TXT", 1, "Åland", "UTF-8"), ("ascii/DEMO24Q3.TXT", 2, "\ufeffSão Tomé\r", "UTF-8"),
+        ("ascii/DRUG24Q3.TXT", 1, "café", "ISO-8859-1"), ("ascii/DRUG24Q3.TXT", 2, "", "ISO-8859-1"),
+        ("ascii/DRUG24Q3.TXT", 3, "naïve", "ISO-8859-1")]
+
+
+def test_a_rule_changes_values_before_they_are_stored(spark, data_dir):
+    from reportfold import jobs
+
+    root = f"{data_dir}/odd"
+    keys = ["archive", "member", "line_no"]
+    found = {tuple(r) for r in jobs.ingest_with_cleaning_rules(spark, root).collect()}
+    expected = {(era, *(r[k] for k in keys), " ".join((r.drugname or "").split()).upper() or None)
+                for era, job in (("current", jobs.parse_drug), ("legacy", jobs.parse_drug_legacy)) for r in job(spark, root).collect()}
+    assert found == expected
 
 
 def test_links_of_unusual_pages(spark):

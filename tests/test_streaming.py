@@ -21,6 +21,10 @@ def _move_in(spark, src, dst, name):
             fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(f"{dst}/{name}.parquet"))
 
 
+def _files_read(df):
+    return {r[0] for r in df.select(F.input_file_name()).distinct().collect()}
+
+
 def test_stream_in_batches_with_restart_equals_batch_ingest(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     lines = spark.read.parquet(f"{root}/archive_lines.parquet")
@@ -64,6 +68,11 @@ def test_stream_in_batches_with_restart_equals_batch_ingest(spark, data_dir, scr
                 for name, era, entity in ingest.EXTENDED_TABLES if (era, entity) in summary}
     want = {tuple(r) for r in dedup.run(ingest.extend_report_tables(base, ingested)).unique_cases.collect()}
     assert {tuple(r) for r in maint.unique().collect()} == want
+    # A batch reads the landed lines of its own archives only.
+    read = releases.landed_lines(spark, f"{scratch}/out", archives[:1])
+    scan = read._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in scan and "PartitionFilters: []" not in scan
+    assert read.select("archive").distinct().count() == 1 and all(f"archive={archives[0]}/" in f for f in _files_read(read))
     per_archive = {r.archive: (r.members, r.rows) for r in releases.stream_summary(spark, f"{scratch}/out").collect()}
     assert sum(v[1] for v in per_archive.values()) == sum(summary.values())
 
