@@ -23,7 +23,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
     """Cut batches so that each slice holds at most ``limit`` bytes of ``column``, or a single row."""
     for batch in batches:
         start, held = 0, 0
-        for row, size in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+        for row, size in enumerate(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()):
             if held and held + size > limit:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
@@ -35,17 +35,22 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
 def with_columns(df: DataFrame, task, extra: str, *, text: str, limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` plus the columns that ``task`` computes from the UTF-8 bytes of its ``text`` column.
 
-    ``task`` turns a binary array of texts into one array for each added column. The other
-    columns of ``df``, whatever their names, pass through beside it. Columns of ``df`` that have the
-    name of a computed column are replaced.
+    ``task`` turns a binary array of texts, NULL as the empty text, into one array for each added column.
+    The other columns of ``df``, whatever their names, pass through beside it. Columns of ``df`` that have
+    the name of a computed column are replaced.
     """
     added = df.sparkSession.createDataFrame([], extra).schema
-    kept = [c for c in df.columns if c not in added.names]
-    packed = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), utf8(f"`{text}`").alias("utf8"))
+    others = [c for c in df.columns if c not in added.names and c != text]
+    # A struct without fields can't be sent, so it has one of its own.
+    packed = df.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("row"), F.col(f"`{text}`").alias("body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "utf8", limit):
-            made = task(part.column("utf8"))
-            yield pa.RecordBatch.from_arrays([part.column("row"), *made.values()], ["row", *made])
-
-    return packed.mapInArrow(run, T.StructType([packed.schema["row"], *added])).select("row.*", *added.names)
+        for part in slices(batches, "body", limit):
+            body = part.column("body")
+            made = task(pc.fill_null(body.cast(pa.binary()), b""))
+            yield pa.RecordBatch.from_arrays([part.column("row"), body, *made.values()], ["row", "body", *made])
+        pa.default_memory_pool().release_unused()  # the next tasks may be of another kind
+
+    done = packed.mapInArrow(run, T.StructType([packed.schema["row"], packed.schema["body"], *added]))
+    kept = [F.col("body").alias(text) if c == text else F.col(f"row.`{c}`") for c in df.columns if c not in added.names]
+    return done.select(*kept, *[F.col(f"`{c}`") for c in added.names])

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ MOST_FREQUENT = 200_000  # shingles treated as frequent, those in the most texts
 BUCKET_TEXTS = 4000  # texts for each part of the index
 SKETCH_BITS = 2048
 SENT_KEYS = 1_000_000  # keys sent to all tasks; more are joined by a shuffle
-ENTRY = np.dtype([("key", "int64"), ("size", "int64"), ("largest", "int64")])
+ENTRY = np.dtype([("key", "int64"), ("size", "int32"), ("largest", "int32")])
 
 _MIX = np.random.default_rng(5).integers(1, 2 ** 63, 64, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
@@ -127,25 +128,27 @@ def _index(frequent: np.ndarray, percent: int, parts: int):
     return run
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key of each text's set, and the text compressed: it takes a third of the room of its set."""
+    small = zstandard.ZstdCompressor(level=3).compress
     for part in slices(batches, "utf8"):
-        found = [shingles(t) for t in part.column("utf8").to_pylist()]
-        yield pa.RecordBatch.from_pydict({"key": pa.array([set_key(f) for f in found], pa.int64()),
-                                          "tokens": pa.array([f.tobytes() for f in found], pa.binary())})
+        texts = part.column("utf8").to_pylist()
+        yield pa.RecordBatch.from_pydict({"key": pa.array([set_key(shingles(t)) for t in texts], pa.int64()),
+                                          "packed": pa.array(map(small, texts), pa.binary())})
 
 
 def _verify(percent: int):
-    def similar(a: bytes, b: bytes) -> bool:
-        x, y = np.frombuffer(a, "uint64"), np.frombuffer(b, "uint64")
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
         if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
             return False
         both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
         return 100 * both >= percent * (len(x) + len(y) - both)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plain = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            linked = [similar(a.as_buffer(), b.as_buffer()) for a, b in zip(batch.column("x"), batch.column("y"))]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            sets = ([shingles(plain(t.as_buffer())) for t in pair] for pair in zip(batch.column("x"), batch.column("y")))
+            yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in sets], pa.bool_()))
     return run
 
 
@@ -162,7 +165,7 @@ def _may_link(percent: int):
 
 def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of keys whose sets are similar enough. Sketches rule most others out, so few
-    whole sets are made again from their texts and moved."""
+    texts are moved to make their whole sets again."""
     side = lambda key, value: classes.select(F.col("key").alias(key), F.col("sketch").alias(value), F.col("n_shingles").alias(f"n{value}"))
     near = (pairs.join(side("b", "y"), "b").join(side("a", "x"), "a")
             .where(100 * F.least("nx", "ny") >= percent * F.greatest("nx", "ny"))
@@ -172,10 +175,10 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int
     keys = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     ids = materialize(classes.join(keys, "key").select("doc_id"))
     ids = F.broadcast(ids) if ids.count() <= SENT_KEYS else ids
-    sets = texts.join(ids, "doc_id", "left_semi").select("utf8").mapInArrow(_sets, "key bigint, tokens binary")
-    sets = materialize(sets.groupBy("key").agg(F.first("tokens").alias("tokens")))
-    both = (near.join(sets.select(F.col("key").alias("b"), F.col("tokens").alias("y")), "b")
-            .join(sets.select(F.col("key").alias("a"), F.col("tokens").alias("x")), "a"))
+    packed = texts.join(ids, "doc_id", "left_semi").select("utf8").mapInArrow(_packed_texts, "key bigint, packed binary")
+    packed = materialize(packed.groupBy("key").agg(F.first("packed").alias("packed")))
+    both = (near.join(packed.select(F.col("key").alias("b"), F.col("packed").alias("y")), "b")
+            .join(packed.select(F.col("key").alias("a"), F.col("packed").alias("x")), "a"))
     return materialize(both.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a bigint, b bigint"))
 
 

@@ -35,7 +35,7 @@ def pack(marks: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
 
 def shared_entries(packed: DataFrame, parts: int, several_keys: bool, record: np.dtype = KEY) -> DataFrame:
     """(mark, key) of all marks that occur more than once; with ``several_keys``, under different keys.
-    An entry may come twice. Further int64 fields of the keys' ``record`` follow as columns."""
+    An entry may come twice. Further fields of the keys' ``record``, integers, follow as columns."""
     def run(part, rows):
         marks, keys = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("marks", "int64"), ("keys", record)))
         if part[0].as_py() < parts and len(marks):
@@ -46,6 +46,6 @@ def shared_entries(packed: DataFrame, parts: int, several_keys: bool, record: np
             mark_no = np.cumsum(~again) - 1
             several = np.bincount(mark_no, more)[mark_no] > 0
             marks, keys = marks[several], keys[several]
-        return pa.table({"mark": marks} | {name: np.ascontiguousarray(keys[name]) for name in record.names})
+        return pa.table({"mark": marks} | {name: keys[name].astype("int64") for name in record.names})
 
     return packed.groupBy("part").applyInArrow(run, ", ".join(f"{name} bigint" for name in ("mark", *record.names)))

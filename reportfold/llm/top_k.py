@@ -98,7 +98,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     those beyond 64 bits are cut to its range. Every block of queries meets every group of shards
     once, in a task of bounded size.
     """
-    rows, asked = [df.where("vec_id is not null").select("vec_id", "vector", F.size("vector").alias("dim"))
+    rows, asked = [df.where("vec_id is not null").select("vec_id", "vector", F.size("vector").alias("dim")).distinct()
                    for df in (vectors, queries)]
     n_rows, n_asked = rows.count(), asked.count()
     groups, blocks = -(-n_rows // (SHARD_ROWS * SHARDS_TOGETHER)) or 1, -(-n_asked // QUERY_BLOCK) or 1

@@ -32,9 +32,10 @@ STEPS = 256
 
 
 def word_features(word: str) -> list[int]:
-    """Hashed features: the word, its beginnings, and its parts of four letters, with borders marked."""
-    marked = f"<{word[:40]}>"
-    parts = {marked, marked[:6], marked[:7], *(marked[i:i + 4] for i in range(len(marked) - 3))}
+    """Hashed features: one that every word has, the word, its beginnings, and its parts of four letters, with
+    borders marked. So words of unknown parts are as likely toxic as words are on the whole."""
+    marked = f"<{word}>"
+    parts = {"", marked, marked[:6], marked[:7], *(marked[i:i + 4] for i in range(len(marked) - 3))}
     return [zlib.crc32(p.encode()) % FEATURES for p in parts]
 
 

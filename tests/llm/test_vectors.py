@@ -47,3 +47,12 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 200)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)}
+
+
+def test_repeated_vectors_count_once(spark):
+    from reportfold.llm import top_k
+
+    rows = [(i, [i, 1]) for i in range(30)] * 25
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<bigint>").repartition(4)
+    found = top_k.top_k(vectors, vectors.where("vec_id = 3"), 20).collect()
+    assert [(r.rank, r.vec_id) for r in sorted(found, key=lambda r: r.rank)] == [(i + 1, 29 - i) for i in range(20)]
