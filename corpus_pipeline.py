@@ -21,9 +21,12 @@ SENT_IDS = 2_000_000  # ids of dropped documents sent to all tasks; more meet th
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, trained on the labels, does not reject."""
+    """Documents that the toxicity model, trained on the labels, does not reject. Texts that are NULL or
+    empty stay, and so do all columns, whatever their names."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    packed = docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+    return toxicity.score(packed, model).where("score < 0.5").select(
+        *[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def without_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those whose near-duplicate group has a smaller id."""
+    """Documents without those whose near-duplicate group has a smaller id. Texts without words, and rows
+    without an id, are in no group and stay."""
     copies = materialize(jaccard.similar_texts(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id"))
     return docs.join(F.broadcast(copies) if copies.count() <= SENT_IDS else copies, "doc_id", "left_anti").select(*docs.columns)
 
