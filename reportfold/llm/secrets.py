@@ -153,12 +153,14 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = FALSE
     """``docs`` without ``text``, plus ``base`` and ``added``: arrays of struct(start, end, kind, match).
 
     ``base`` holds the fixed shapes, ``added`` the random-looking strings outside them. NULL and empty
-    texts have none; repeated rows get the same spans each, and count each for the bound.
+    texts have none; repeated rows get the same spans each, and count each for the bound. Other columns
+    stay, whatever their names; those named base or added are replaced.
     """
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    others = [F.col(f"`{c}`") for c in docs.columns if c not in (text, "base", "added")]
+    names = [c for c in docs.columns if c not in (text, "base", "added")]
+    others = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in names]).alias("row")  # out of the way of columns made here
     base = F.concat(*[matches(body, pattern, kind, group, least) for kind, (pattern, group, least) in SHAPES.items()])
-    found = materialize(docs.select(*others, base.alias("base"), matches(body, CANDIDATE, RANDOM).alias("strings")))
+    found = materialize(docs.select(others, base.alias("base"), matches(body, CANDIDATE, RANDOM).alias("strings")))
     outside = F.filter("strings", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     judged = found.withColumn("strings", F.filter(F.transform(outside, lambda s: F.struct(
         s.alias("span"), F.length(s["match"]).alias("length"), randomness(s["match"]).alias("tests"))),
@@ -169,7 +171,7 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = FALSE
     facts = evidence_bound(weighted.withColumn("evidence", F.greatest("evidence", F.lit(0.0))), false_share).crossJoin(mean)
     chosen = F.transform(F.filter("strings", lambda s: (s["tests"]["veto"] < VETO) & (
         s["tests"]["evidence"] + F.log(s["length"] / F.col("mean")) >= F.col("least"))), lambda s: s["span"])
-    return judged.crossJoin(F.broadcast(facts)).select(*others, "base", chosen.alias("added"))
+    return judged.crossJoin(F.broadcast(facts)).select(*[F.col(f"row.`{c}`") for c in names], "base", chosen.alias("added"))
 
 
 def written(spans: Column) -> Column:
