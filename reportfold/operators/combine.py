@@ -38,18 +38,6 @@ def all_outc(outc: DataFrame, outc_legacy: DataFrame) -> DataFrame:
     return cross_era(outc, outc_legacy, list(LAYOUTS["outc"].columns) + ["isr"])
 
 
-def all_reac(reac: DataFrame, reac_legacy: DataFrame) -> DataFrame:
-    return cross_era(reac, reac_legacy, list(LAYOUTS["reac"].columns) + ["isr"])
-
-
-def all_indi(indi: DataFrame, indi_legacy: DataFrame) -> DataFrame:
-    return cross_era(indi, indi_legacy, list(LAYOUTS["indi"].columns) + ["isr"], {"drug_seq": "indi_drug_seq"})
-
-
-def all_ther(ther: DataFrame, ther_legacy: DataFrame) -> DataFrame:
-    return cross_era(ther, ther_legacy, list(LAYOUTS["ther"].columns) + ["isr"], {"drug_seq": "dsg_drug_seq"})
-
-
 def surviving_rows(rows: DataFrame, survivors: DataFrame) -> DataFrame:
     """Rows of a cross-era table whose report survives de-duplication.
 

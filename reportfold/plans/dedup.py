@@ -71,16 +71,3 @@ def run(tables: dict[str, DataFrame], distinct_reports: bool = True, materialize
     if materialize:
         latest = store(latest)
     return DedupRun(merged, imputed, latest)
-
-
-def deduplicate_cases(tables: dict[str, DataFrame], output: str | None = None) -> DataFrame:
-    """The unique cases: caseid, primaryid (current survivors), isr (legacy survivors).
-
-    With ``output`` the table is written there as Parquet, replacing any previous result, and the
-    written table is returned.
-    """
-    unique = run(tables, distinct_reports=False).unique_cases
-    if output is None:
-        return unique
-    unique.write.mode("overwrite").parquet(output)
-    return unique.sparkSession.read.parquet(output)

@@ -118,12 +118,3 @@ def product_form_route(products: DataFrame) -> DataFrame:
     """dfroute, drug_form, route for each distinct non-NULL dfroute."""
     forms = products.where(F.col("dfroute").isNotNull()).select("dfroute").distinct()
     return split_form_route(forms)
-
-
-def field_count_mismatch(era: str, entity: str) -> Column:
-    """For audit rows: the line's field count differs from the header's (current) or the layout's
-    (legacy, where one empty field after a final '$' does not count)."""
-    if era == CURRENT:
-        return F.size(split_fields(F.col("line"))) != F.size(split_fields(F.col("header")))
-    n = F.size(split_fields(F.col("line"))) - F.when(F.col("line").endswith("$"), 1).otherwise(0)
-    return n != len(layout(LEGACY, entity).columns)
