@@ -9,7 +9,6 @@ symbols by new ones, in turns, so equal stretches become equal symbols level by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
 from itertools import count, pairwise
 
