@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reportfold.functions.text import tidy_name
 from reportfold.layouts import CURRENT, LAYOUTS, LEGACY, REPORT_TABLES, with_rules
-from reportfold.operators import changes, combine, impute, profiles, quality, signals, survivors
+from reportfold.operators import changes, combine, drug_names, impute, near_cases, onset, profiles, quality, signals, survivors
 from reportfold.plans import database, dedup, ingest
 from reportfold.session import materialize, output_dir
 from reportfold.sources import archives, csvio, pages, parse, published, zips
@@ -272,6 +272,17 @@ def product_reports(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "drug_legacy"), _survivors(spark, root))
 
 
+def probable_duplicate_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Surviving cases that agree in all but one field of the fingerprint."""
+    return near_cases.probable_duplicate_cases(_surviving_profiles(spark, root))
+
+
+def standardize_drug_names(spark: SparkSession, root: str) -> DataFrame:
+    """The licensed product names and ingredients that each reported drug name contains."""
+    reported = combine.cross_era(read_table(spark, root, "drug"), read_table(spark, root, "drug_legacy"), ["drugname"])
+    return drug_names.standardize_drug_names(reported, load_reference_data(spark, root))
+
+
 # ---- data quality -----------------------------------------------------------------------------
 
 def duplicate_report_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -429,6 +440,11 @@ def surviving_report_sources(spark: SparkSession, root: str) -> DataFrame:
     return _surviving_landed(spark, root, "rpsr", {})
 
 
+def time_to_onset(spark: SparkSession, root: str) -> DataFrame:
+    """How many days after the start of a therapy the event set in, for each drug of the landed releases."""
+    return onset.time_to_onset(surviving_therapies(spark, root), _landed_tables(spark, root))
+
+
 def refresh_report_database(spark: SparkSession, root: str) -> DataFrame:
     """Publish the whole report database, all tables in one step; return the rows of each."""
     lines, place = _lines(spark, root), _out(spark, root, "report_database")
