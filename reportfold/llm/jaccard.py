@@ -35,6 +35,9 @@ ENTRY = np.dtype([("key", "int64"), ("size", "int32"), ("largest", "int32")])
 _MIX = np.random.default_rng(5).integers(1, 2 ** 63, 64, dtype="uint64") * np.uint64(2) + np.uint64(1)
 
 
+_PLACES = np.arange(18, dtype="uint64") * np.uint64(2 ** 64 // 18)
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
     return (x ^ (x >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
@@ -75,8 +78,9 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(found))
             sketches.append(sketch(found))
             if len(found):
-                # Near copies of a text, told by triples of minimum hashes, speak for it only once.
-                least = (found[:, None] * _MIX[None, 10:28]).min(axis=0).reshape(6, 3)
+                # Near copies of a text speak for it only once. They are told by triples of hashes: the
+                # next ones after fixed places, which similar sets mostly share.
+                least = found[np.searchsorted(found, _PLACES) % len(found)].reshape(6, 3)
                 marks = {(i, *row) for i, row in enumerate(least.tolist())}
                 if known.isdisjoint(marks):
                     tokens.append(found)
@@ -147,8 +151,13 @@ def _verify(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            sets = ([shingles(plain(t.as_buffer())) for t in pair] for pair in zip(batch.column("x"), batch.column("y")))
-            yield batch.select(["a", "b"]).filter(pa.array([similar(x, y) for x, y in sets], pa.bool_()))
+            kept, key, y = np.zeros(batch.num_rows, bool), None, None
+            b = batch.column("b").to_numpy()
+            for i in np.argsort(b).tolist():  # pairs with one text in common use its set in turn
+                if b[i] != key:
+                    key, y = b[i], shingles(plain(batch.column("y")[i].as_buffer()))
+                kept[i] = similar(shingles(plain(batch.column("x")[i].as_buffer())), y)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
     return run
 
 
@@ -175,8 +184,8 @@ def _linked(pairs: DataFrame, classes: DataFrame, texts: DataFrame, percent: int
     keys = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     ids = materialize(classes.join(keys, "key").select("doc_id"))
     ids = F.broadcast(ids) if ids.count() <= SENT_KEYS else ids
-    packed = texts.join(ids, "doc_id", "left_semi").select("utf8").mapInArrow(_packed_texts, "key bigint, packed binary")
-    packed = materialize(packed.groupBy("key").agg(F.first("packed").alias("packed")))
+    packed = materialize(texts.join(ids, "doc_id", "left_semi").select("utf8").mapInArrow(_packed_texts, "key bigint, packed binary"))
+    packed = packed.groupBy("key").agg(F.first("packed").alias("packed"))  # both joins read one shuffle of it
     both = (near.join(packed.select(F.col("key").alias("b"), F.col("packed").alias("y")), "b")
             .join(packed.select(F.col("key").alias("a"), F.col("packed").alias("x")), "a"))
     return materialize(both.select("a", "b", "x", "y").mapInArrow(_verify(percent), "a bigint, b bigint"))
@@ -218,7 +227,7 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # Then, with every set that shares a signature and is not yet in its group.
     placed = entries.join(groups, F.col("key") == F.col("node"), "left").select(
-        "mark", "key", "size", "largest", F.coalesce("component", "key").alias("component")).distinct()
+        "mark", "key", "size", "largest", F.coalesce("component", "key").alias("component"))
     main = (placed.groupBy("mark", "component").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"))
             .groupBy("mark").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.min("least").alias("least"),
                                  F.count(F.lit(1)).alias("m")).where("m > 1"))

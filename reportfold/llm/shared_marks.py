@@ -21,13 +21,13 @@ def _numbers(keys: np.ndarray) -> np.ndarray:
 
 def pack(marks: np.ndarray, keys: np.ndarray, parts: int) -> pa.RecordBatch:
     """Entries (mark, key), each once, as rows of ``PACKED``. Keys are int64, or records that begin with one."""
-    order = np.lexsort((_numbers(keys), marks))
+    order = np.argsort(marks)
     marks, keys = marks[order], keys[order]
     again = np.concatenate([[False], marks[1:] == marks[:-1]])
     shared = again | np.concatenate([again[1:], [False]])
     place = np.concatenate([marks[~again] % parts, parts + (marks[shared] + _numbers(keys)[shared]) % parts])
     marks, keys = np.concatenate([marks[~again], marks[shared]]), np.concatenate([keys[~again], keys[shared]])
-    order = np.argsort(place, kind="stable")
+    order = np.argsort(place.astype(np.min_scalar_type(2 * parts)), kind="stable")  # small types sort faster
     used, starts = np.unique(place[order], return_index=True)
     packed = [[c.tobytes() for c in np.split(x[order], starts[1:])] for x in (marks, keys)]
     return pa.RecordBatch.from_pydict({"part": used, "marks": pa.array(packed[0], pa.binary()), "keys": pa.array(packed[1], pa.binary())})
@@ -39,7 +39,7 @@ def shared_entries(packed: DataFrame, parts: int, several_keys: bool, record: np
     def run(part, rows):
         marks, keys = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("marks", "int64"), ("keys", record)))
         if part[0].as_py() < parts and len(marks):
-            order = np.lexsort((_numbers(keys), marks))
+            order = np.argsort(marks)
             marks, keys = marks[order], keys[order]
             again = np.concatenate([[False], marks[1:] == marks[:-1]])
             more = again & np.concatenate([[False], _numbers(keys)[1:] != _numbers(keys)[:-1]]) if several_keys else again
