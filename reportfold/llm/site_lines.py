@@ -9,7 +9,7 @@ from reportfold.session import materialize
 from reportfold.sources.tables import read_table
 
 MAX_SHARE = 0.1  # of a site's pages that may hold a line
-LEAST_PAGES = 5  # that hold a line before it can count as boilerplate
+DEVIATIONS = 3.0  # by which the share of a line must be certain to exceed that
 
 _HIDDEN = r"(?is)<!--.*?-->|<(script|style|head)\b.*?</\1\s*>"
 _BLOCK = r"(?i)</?(?:p|div|br|li|ul|ol|tr|td|th|table|h[1-6]|nav|article|section|header|footer|aside|main|body|html|title)\b(?:\"[^\"]*+\"|'[^']*+'|[^'\">]++)*+>"
@@ -31,8 +31,16 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def least_share(n: Column, pages: Column, deviations: float = DEVIATIONS) -> Column:
+    """The smallest share of a site's pages that may well have a line which ``n`` of ``pages`` pages have:
+    the lower end of Wilson's score interval. One page is where the line was found, so only the others
+    are evidence, and a line of a single page has a share of 0."""
+    k, m, z = n - 1, pages - 1, F.lit(deviations * deviations)
+    return F.when(k > 0, (k + z / 2 - F.sqrt(z * (k * (m - k) / m + z / 4))) / (m + z)).otherwise(0.0)
+
+
 def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE,
-                least_pages: int = LEAST_PAGES) -> DataFrame:
+                deviations: float = DEVIATIONS) -> DataFrame:
     """The boilerplate of each site: ``site`` and ``lines``, an array of 64-bit line hashes.
 
     A page counts once for each different line. Page and line counts are summed per task before the
@@ -44,22 +52,22 @@ def boilerplate(pages: DataFrame, site: str, text: str, max_share: float = MAX_S
     counts = (pages.where(F.col(site).isNotNull())
               .select(site, F.explode(F.concat(F.coalesce(keys, F.array().cast("array<bigint>")),
                                                F.array(F.lit(None).cast("bigint")))).alias("line"))
-              .groupBy(site, "line").agg(F.count(F.lit(1)).alias("n")).where((F.col("n") >= least_pages)))
+              .groupBy(site, "line").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     counts = materialize(counts)
     totals = counts.where("line is null").select(site, F.col("n").alias("pages"))
-    return (counts.where("line is not null").join(totals, site).where(F.col("n") > F.col("pages") * max_share)
+    return (counts.where("line is not null").join(totals, site).where(least_share(F.col("n"), F.col("pages"), deviations) > max_share)
             .groupBy(site).agg(F.collect_list("line").alias("lines")))
 
 
 def drop_site_lines(pages: DataFrame, site: str = "source", text: str = "text", max_share: float = MAX_SHARE,
-                    least_pages: int = LEAST_PAGES) -> DataFrame:
+                    deviations: float = DEVIATIONS) -> DataFrame:
     """``pages`` with the boilerplate lines of each site removed from ``text``, plus ``n_dropped``.
 
-    A line is dropped if over ``max_share`` of the site's pages, and at least ``least_pages``, have it;
-    surrounding spaces do not matter. Every occurrence goes. Pages without a site, NULL and empty
+    A line is dropped if certainly over ``max_share`` of the site's pages have it (see ``least_share``), so
+    the fewer pages a site has, the more of them must agree; surrounding spaces do not matter. Every occurrence goes. Pages without a site, NULL and empty
     texts stay as they are; blank lines are never boilerplate. Repeated rows count as pages each.
     """
-    found = materialize(boilerplate(pages, site, text, max_share, least_pages)).withColumnRenamed(site, "_site")
+    found = materialize(boilerplate(pages, site, text, max_share, deviations)).withColumnRenamed(site, "_site")
     lines = F.split(F.col(text), "\n")
     kept = F.filter(lines, lambda x: ~F.array_contains("_lines", _line_key(x)) | (F.trim(x) == ""))
     cleaned = (pages.join(found.withColumnRenamed("lines", "_lines"), F.col(site) == F.col("_site"), "left")
