@@ -101,10 +101,16 @@ def _first_of_equal(contents: list[bytes | None]) -> np.ndarray:
     return new
 
 
+def _each_once(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts without the rows that repeat both id and text of another."""
+    for part in parts:
+        yield part.filter(pa.array(_first_of_equal(list(zip(part.column("doc_id").to_pylist(), part.column("utf8").to_pylist())))))
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Segments with a repeated gram, or their single strings where the gram is frequent. Of equal ones
     in a slice the first goes on; the others are passages to remove, without content."""
-    for data, ends, ids, offsets, part in _laid_out(_whole(batches)):
+    for data, ends, ids, offsets, part in _laid_out(_each_once(_whole(batches))):
         first, last, marks = segments(np.frombuffer(data, "uint8"), ends)
         wanted = np.unique(np.concatenate([m.values.to_numpy() for m in part.column("marks")]))
         hit = np.flatnonzero(np.isin(marks, wanted))
@@ -203,6 +209,9 @@ def _compare(rows: pa.Table) -> pa.Table:
     rows = rows.take(pa.array(order))
     mark, doc, start, end = (rows[c].to_numpy() for c in ("mark", "doc_id", "start", "end"))
     content = rows["content"].to_pylist()
+    # A row that was given twice has every segment twice, which is no repetition.
+    once = np.flatnonzero(_first_of_equal(list(zip(doc.tolist(), start.tolist(), end.tolist(), content))))
+    mark, doc, start, end, content = mark[once], doc[once], start[once], end[once], [content[i] for i in once]
     new = _first_of_equal(content)
     found = [(doc[~new], start[~new], end[~new])]
     values, number, count = np.unique(mark[new], return_inverse=True, return_counts=True)
@@ -257,8 +266,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     ``kept`` has the bytes that are in no 100-byte string which also starts earlier: in a smaller
     doc_id, or before in the same text. It may cut characters, so it is binary. Strings never span
-    texts. Rows with a NULL doc_id keep all; NULL texts are empty. An id is expected once: what
-    repeats between texts of one id is removed from all rows of that id at the same places.
+    texts. Rows with a NULL doc_id keep all; NULL texts are empty. Repeated rows count once, and each
+    has the same result. If an id has different texts, what repeats between them is removed from all
+    of them at the same places.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("utf8"))
     known = texts.where("doc_id is not null")
