@@ -25,6 +25,9 @@ from reportfold.layouts import CURRENT, ENTITIES, LAYOUTS, LEGACY, PRODUCT_FILES
 from reportfold.operators.joins import bounded_broadcast
 from reportfold.sources import archives, parse
 
+# Lines of a member that are staged together.
+STRETCH = 50_000
+
 ERA_ENTITIES = [(era, entity) for era in (CURRENT, LEGACY) for entity in ENTITIES]
 
 
@@ -41,12 +44,24 @@ def stage_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct non-empty lines of routed members with their fields and member information."""
     info = bounded_broadcast(members.where(F.col("status") == "routed")
                              .select("archive", "member", "era", "entity", "release", "header"))
-    return (archives.distinct_lines(lines.join(info, ["archive", "member"]))
+    # A task gets whole stretches of a member, so it writes few files when tables are written apart. Copies
+    # go before the lines get their header, which would move with each of them.
+    stretch = ["archive", "member", "stretch"]
+    routed = (lines.select("archive", "member", "line_no", "line").join(info.select("archive", "member"), ["archive", "member"], "left_semi")
+              .withColumn("stretch", F.floor(F.col("line_no") / STRETCH)).repartition(*stretch))
+    return (routed.dropDuplicates([*stretch, "line_no"]).join(info, ["archive", "member"])
             .withColumn("line", drop_final_cr(F.col("line"))).where(F.col("line") != "")
             .withColumn("fields", split_fields(F.col("line")))
             .select("era", "entity", "release", "archive", "member", "line_no", "line", "header", "fields"))
 
 
+def write_staged(lines: DataFrame, members: DataFrame, path: str) -> DataFrame:
+    """The staged lines written by era and entity, so that each table reads only its own."""
+    staged = stage_lines(lines, members)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("era", "entity").parquet(path)
+    return staged.sparkSession.read.schema(staged.schema).parquet(path)
+
+
 def bind_staged(staged: DataFrame, members: DataFrame, lay: Layout) -> DataFrame:
     """Rows of one table from staged lines: keys, release, then the layout columns, after the layout's rule."""
     rows = _bound(staged, members, lay)
@@ -112,8 +127,7 @@ def ingest_releases(lines: DataFrame, output: str, parallel_writes: int = 4, lay
     spark = lines.sparkSession
     member_table(lines).write.mode("overwrite").parquet(f"{output}/members")
     members = spark.read.parquet(f"{output}/members")
-    stage_lines(lines, members).write.mode("overwrite").partitionBy("era", "entity").parquet(f"{output}/_staged")
-    staged = spark.read.parquet(f"{output}/_staged")
+    staged = write_staged(lines, members, f"{output}/_staged")
     ingest_audit(staged, members).write.mode("overwrite").parquet(f"{output}/ingest_audit")
     audit = spark.read.parquet(f"{output}/ingest_audit")
     routed = members.where(F.col("status") == "routed")

@@ -18,6 +18,7 @@ cases left or joined, instead of rebuilding every case.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,20 @@ from reportfold.layouts import CURRENT, LEGACY, PROFILE_COLUMNS, layout
 from reportfold.plans import dedup, ingest
 from reportfold.operators import survivors
 from reportfold.operators.joins import bounded_broadcast
+from reportfold.session import store
 from reportfold.sources.archives import LINE_SCHEMA
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 # Buckets of the case-keyed state tables: only the buckets a batch touches are rewritten.
 STATE_BUCKETS = 64
 
+# New line files of up to this size together (a single larger one too) are one micro-batch. A batch parses
+# its archives anew from all their lines, so an archive that came in many small files must not be many batches.
+BATCH_BYTES = 256 * 1024 * 1024
+
+# Tables written at the same time.
+PARALLEL_WRITES = 4
+
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -53,20 +62,24 @@ def landed_lines(spark: SparkSession, output: str, archives: list[str]) -> DataF
     return landed.where(F.col("archive").isin(archives)).select(*LINE_SCHEMA.names)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, output: str) -> list[str]:
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str) -> list[str]:
     """Store one micro-batch of lines and re-parse the archives it touched; returns their names."""
-    spark = batch.sparkSession
     _overwrite_partitions(batch.withColumn("batch", F.lit(batch_id)), f"{output}/landed", "archive", "batch")
     touched = [r["archive"] for r in batch.select("archive").distinct().collect()]
     if not touched:
         return touched
     lines = landed_lines(spark, output, touched)
-    members = ingest.member_table(lines).checkpoint(eager=True)
+    members = store(ingest.member_table(lines))
     _overwrite_partitions(members, f"{output}/members", "archive")
-    staged = ingest.stage_lines(lines, members).checkpoint(eager=True)
-    for era, entity in ingest.ERA_ENTITIES:
+    staged = ingest.write_staged(lines, members, f"{output}/_staged")
+
+    def write(era_entity: tuple[str, str]) -> None:
+        era, entity = era_entity
         rows = ingest.bind_staged(staged, members, layout(era, entity)).drop("line_no")
         _overwrite_partitions(rows, f"{output}/{ingest.table_name(era, entity)}", "release", "archive")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(write, ingest.ERA_ENTITIES))
     return touched
 
 
@@ -95,17 +108,18 @@ def stream_summary(spark: SparkSession, output: str) -> DataFrame:
             .select("archive", "members", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
-def ingest_stream(spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int = 1,
+def ingest_stream(spark: SparkSession, source: str, output: str, checkpoint: str, batch_bytes: int = BATCH_BYTES,
                   on_batch=None):
-    """Start the streaming ingest of the line files under ``source``; returns the running query.
+    """Start the streaming ingest of the line files under ``source``; returns the running query. Every
+    batch takes new files up to ``batch_bytes``, at least one.
 
     ``on_batch(batch_id, touched_archives)`` runs after each batch is ingested.
     """
-    stream = (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
               .parquet(source))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = ingest_batch(batch, batch_id, output)
+        touched = ingest_batch(spark, batch, batch_id, output)
         if on_batch is not None and touched:
             on_batch(batch_id, touched)
 
@@ -182,14 +196,12 @@ class UniqueCaseMaintainer:
         """State from the loaded tables alone (before any release is streamed)."""
         if _exists(self.spark, f"{self.state}/latest/_SUCCESS"):  # written last, once it is whole
             return
-        latest = dedup.run(self.base, distinct_reports=False).latest.checkpoint(eager=True)
-        survivors.unique_cases(latest).withColumn("live", F.lit(True)).withColumn("bucket", _bucket()) \
-            .write.mode("overwrite").partitionBy("bucket").parquet(f"{self.state}/unique")
-        latest.where(survivors.fingerprint_complete()).withColumn("live", F.lit(True)) \
-            .withColumn("fp_bucket", _fp_bucket()).write.mode("overwrite").partitionBy("fp_bucket") \
-            .parquet(f"{self.state}/fingerprints")
-        latest.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket") \
-            .parquet(f"{self.state}/latest")
+        latest = dedup.run(self.base, distinct_reports=False).latest
+        unique = survivors.unique_cases(latest).withColumn("live", F.lit(True)).withColumn("bucket", _bucket())
+        complete = latest.where(survivors.fingerprint_complete()).withColumn("live", F.lit(True)).withColumn("fp_bucket", _fp_bucket())
+        for name, bucket, rows in (("unique", "bucket", unique), ("fingerprints", "fp_bucket", complete),
+                                   ("latest", "bucket", latest.withColumn("bucket", _bucket()))):
+            rows.write.mode("overwrite").partitionBy(bucket).parquet(f"{self.state}/{name}")
 
     def touched_cases(self, tables: dict[str, DataFrame], archives: list[str]) -> DataFrame:
         """Distinct caseids (NULL included) with a report touched by the re-parsed archives."""
@@ -233,40 +245,38 @@ class UniqueCaseMaintainer:
         spark, fp = self.spark, list(survivors.FINGERPRINT_COLUMNS)
         profile = list(PROFILE_COLUMNS)
         tables = self.tables()
-        touched = self.touched_cases(tables, archives).withColumn("bucket", _bucket()).checkpoint(eager=True)
+        touched = store(self.touched_cases(tables, archives).withColumn("bucket", _bucket()))
         case_buckets = _buckets(touched, "bucket")
         t = bounded_broadcast(touched.select(F.col("caseid").alias("_t")))
 
         def is_touched(df: DataFrame, how: str) -> DataFrame:
             return df.join(t, df["caseid"].eqNullSafe(t["_t"]), how).drop("_t")
 
-        recomputed = dedup.run(self._restrict(tables, touched.select("caseid")), distinct_reports=False).latest
-        recomputed = recomputed.select(*profile).checkpoint(eager=True)
+        recomputed = dedup.run(self._restrict(tables, touched.select("caseid")), distinct_reports=False).latest.select(*profile)
 
         # Latest reports: only the touched cases change, so only their case buckets are read.
         old_latest = self._read("latest").where(F.col("bucket").isin(case_buckets))
         old_touched = is_touched(old_latest, "left_semi").select(*profile)
-        latest_new = (is_touched(old_latest, "left_anti").select(*profile).unionByName(recomputed)
-                      .withColumn("bucket", _bucket()).checkpoint(eager=True))
+        latest_new = store(is_touched(old_latest, "left_anti").select(*profile).unionByName(recomputed)
+                           .withColumn("bucket", _bucket()))
 
         # Fingerprint groups a touched case left or joined, and their members after the batch: the
         # groups' buckets of the fingerprint state, touched cases replaced by their new reports.
-        groups = (old_touched.unionByName(recomputed).where(survivors.fingerprint_complete())
-                  .select(*fp).distinct().withColumn("fp_bucket", _fp_bucket()).checkpoint(eager=True))
+        groups = store(old_touched.unionByName(recomputed).where(survivors.fingerprint_complete())
+                       .select(*fp).distinct().withColumn("fp_bucket", _fp_bucket()))
         fp_buckets = _buckets(groups, "fp_bucket")
         old_fp = self._read("fingerprints").where(F.col("fp_bucket").isin(fp_buckets) & F.col("live"))
         fp_rows = (is_touched(old_fp, "left_anti").select(*profile)
                    .unionByName(recomputed.where(survivors.fingerprint_complete()))
                    .withColumn("live", F.lit(True)).withColumn("fp_bucket", _fp_bucket()))
-        fp_new = fp_rows.unionByName(_placeholders(spark, fp_rows, "fp_bucket", fp_buckets)) \
-            .checkpoint(eager=True)
+        fp_new = store(fp_rows.unionByName(_placeholders(spark, fp_rows, "fp_bucket", fp_buckets)))
         members = fp_new.where(F.col("live")).join(bounded_broadcast(groups.drop("fp_bucket")), fp, "left_semi")
         regrouped = survivors.collapse_fingerprints(members.select(*profile))
         incomplete = survivors.incomplete_latest(recomputed)
 
         # Unique cases: every affected case is dropped from its bucket and re-added if it survives.
-        affected = (touched.select("caseid").unionByName(members.select("caseid")).distinct()
-                    .withColumn("bucket", _bucket()).checkpoint(eager=True))
+        affected = store(touched.select("caseid").unionByName(members.select("caseid")).distinct()
+                         .withColumn("bucket", _bucket()))
         buckets = _buckets(affected, "bucket")
         a = bounded_broadcast(affected.select(F.col("caseid").alias("_a")))
         old_unique = self._read("unique").where(F.col("bucket").isin(buckets) & F.col("live"))
@@ -275,8 +285,7 @@ class UniqueCaseMaintainer:
         unique_rows = (unique_rest.unionByName(survivors.report_keys(regrouped))
                        .unionByName(survivors.report_keys(incomplete))
                        .withColumn("live", F.lit(True)).withColumn("bucket", _bucket()))
-        unique_new = unique_rows.unionByName(_placeholders(spark, unique_rows, "bucket", buckets)) \
-            .checkpoint(eager=True)
+        unique_new = store(unique_rows.unionByName(_placeholders(spark, unique_rows, "bucket", buckets)))
 
         _overwrite_partitions(unique_new, f"{self.state}/unique", "bucket")
         _overwrite_partitions(fp_new, f"{self.state}/fingerprints", "fp_bucket")

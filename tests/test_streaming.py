@@ -88,3 +88,22 @@ def test_streamed_unique_cases_equal_the_batch_job_also_when_run_again(spark, da
     expected = sorted(map(str, jobs.releases_to_unique_cases(spark, f"{data_dir}/odd").collect()))
     for _ in range(2):
         assert sorted(map(str, jobs.streaming_unique_cases(spark, f"{data_dir}/odd").collect())) == expected
+
+
+def _small_files(spark, folder):
+    """Eight line files of one archive, each with one report."""
+    header = "primaryid$caseid$event_dt"
+    for i in range(8):
+        rows = [("a1.zip", "ascii/DEMO24Q1.txt", 1, header)] if i == 0 else []
+        rows.append(("a1.zip", "ascii/DEMO24Q1.txt", i + 2, f"{i}1${i}$20240101"))
+        (spark.createDataFrame(rows, "archive string, member string, line_no long, line string")
+         .withColumn("landed_at", F.lit("2024-04-01").cast("timestamp")).coalesce(1).write.mode("append").parquet(folder))
+
+
+def test_small_files_are_taken_in_together(spark, scratch):
+    _small_files(spark, f"{scratch}/lines")
+    batches = []
+    releases.ingest_stream(spark, f"{scratch}/lines", f"{scratch}/out", f"{scratch}/ckpt",
+                           on_batch=lambda i, archives: batches.append(archives)).awaitTermination()
+    assert batches == [["a1.zip"]]
+    assert [tuple(r) for r in releases.stream_summary(spark, f"{scratch}/out").collect()] == [("a1.zip", 1, 8)]
