@@ -48,6 +48,11 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def _overwrite_buckets(df: DataFrame, path: str, bucket: str) -> None:
+    """Replace the buckets that ``df`` has rows of, each with one file."""
+    _overwrite_partitions(df.repartition(bucket), path, bucket)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -201,7 +206,7 @@ class UniqueCaseMaintainer:
         complete = latest.where(survivors.fingerprint_complete()).withColumn("live", F.lit(True)).withColumn("fp_bucket", _fp_bucket())
         for name, bucket, rows in (("unique", "bucket", unique), ("fingerprints", "fp_bucket", complete),
                                    ("latest", "bucket", latest.withColumn("bucket", _bucket()))):
-            rows.write.mode("overwrite").partitionBy(bucket).parquet(f"{self.state}/{name}")
+            rows.repartition(bucket).write.mode("overwrite").partitionBy(bucket).parquet(f"{self.state}/{name}")
 
     def touched_cases(self, tables: dict[str, DataFrame], archives: list[str]) -> DataFrame:
         """Distinct caseids (NULL included) with a report touched by the re-parsed archives."""
@@ -287,9 +292,9 @@ class UniqueCaseMaintainer:
                        .withColumn("live", F.lit(True)).withColumn("bucket", _bucket()))
         unique_new = store(unique_rows.unionByName(_placeholders(spark, unique_rows, "bucket", buckets)))
 
-        _overwrite_partitions(unique_new, f"{self.state}/unique", "bucket")
-        _overwrite_partitions(fp_new, f"{self.state}/fingerprints", "fp_bucket")
-        _overwrite_partitions(latest_new, f"{self.state}/latest", "bucket")
+        _overwrite_buckets(unique_new, f"{self.state}/unique", "bucket")
+        _overwrite_buckets(fp_new, f"{self.state}/fingerprints", "fp_bucket")
+        _overwrite_buckets(latest_new, f"{self.state}/latest", "bucket")
 
     def unique(self) -> DataFrame:
         return self._read("unique").where(F.col("live")).select("caseid", "primaryid", "isr")

@@ -107,3 +107,13 @@ def test_small_files_are_taken_in_together(spark, scratch):
                            on_batch=lambda i, archives: batches.append(archives)).awaitTermination()
     assert batches == [["a1.zip"]]
     assert [tuple(r) for r in releases.stream_summary(spark, f"{scratch}/out").collect()] == [("a1.zip", 1, 8)]
+
+
+def test_each_state_bucket_is_one_file(spark, data_dir, scratch):
+    import glob
+
+    base = read_tables(spark, f"{data_dir}/odd", "demo", "drug", "reac", "demo_legacy", "drug_legacy", "reac_legacy", "country_code")
+    releases.UniqueCaseMaintainer(spark, base, f"{scratch}/out", f"{scratch}/state").initialize()
+    for table in ("unique", "fingerprints", "latest"):
+        folders = glob.glob(f"{scratch}/state/{table}/*bucket=*")
+        assert len(folders) > 1 and all(len(glob.glob(f"{f}/*.parquet")) == 1 for f in folders)
