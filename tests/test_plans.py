@@ -41,3 +41,12 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert _is_broadcast_hint(bounded_broadcast(small, max_bytes=12))
     empty = spark.createDataFrame([], "k string")
     assert _is_broadcast_hint(bounded_broadcast(empty))
+
+
+def test_pages_go_to_python_in_small_batches(spark):
+    from reportfold.sources import pages
+
+    page = spark.createDataFrame([(1, "http://a.org/", "<a href='UCM1.zip'>ASCII</a>")], "page_id long, url string, html string")
+    links = pages.page_archive_links(page)
+    assert "BatchEvalPython [anchors(html" in _plan(links)
+    assert links.first()["url"] == "http://a.org/UCM1.zip"
