@@ -39,21 +39,22 @@ def all_outc(outc: DataFrame, outc_legacy: DataFrame) -> DataFrame:
 
 
 def surviving_rows(rows: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Rows of a cross-era table whose report survives de-duplication.
+    """Distinct rows of a cross-era table whose report survives de-duplication.
 
     Current rows (isr NULL) match a survivor's primaryid, legacy rows its isr. Two semi joins on
-    single keys replace one join on an OR condition, which Spark could only run as a nested loop.
+    single keys replace one join on an OR condition, which Spark could only run as a nested loop. Rows
+    of different eras are never equal, so each era drops its repeats where the join has put them.
     """
     pids = survivors.where(F.col("primaryid").isNotNull()).select("primaryid")
     isrs = survivors.where(F.col("isr").isNotNull()).select("isr")
     current = rows.where(F.col("isr").isNull()).join(pids, "primaryid", "left_semi")
     legacy = rows.where(F.col("isr").isNotNull()).join(isrs, "isr", "left_semi")
-    return current.unionByName(legacy).select(*rows.columns)
+    return current.distinct().unionByName(legacy.distinct()).select(*rows.columns)
 
 
 def surviving_distinct(current: DataFrame, legacy: DataFrame, columns: list[str], survivors: DataFrame,
                        renames: dict[str, str] | None = None) -> DataFrame:
-    """Distinct cross-era rows of surviving reports; the semi joins run before the distinct so
-    rows of dropped reports never reach its shuffle."""
+    """Distinct cross-era rows of surviving reports; the semi joins run before repeats are removed, so
+    rows of dropped reports never get there."""
     rows = cross_era(current, legacy, columns, renames, distinct=False)
-    return surviving_rows(rows, survivors).distinct()
+    return surviving_rows(rows, survivors)

@@ -50,3 +50,20 @@ def test_pages_go_to_python_in_small_batches(spark):
     links = pages.page_archive_links(page)
     assert "BatchEvalPython [anchors(html" in _plan(links)
     assert links.first()["url"] == "http://a.org/UCM1.zip"
+
+
+def test_surviving_rows_move_once(spark):
+    """Repeats are removed where the join with the survivors has put the rows."""
+    from reportfold.operators import combine
+
+    current = spark.createDataFrame([("1", "A"), ("1", "A"), ("2", "B")], "primaryid string, drugname string")
+    legacy = spark.createDataFrame([("7", "A"), ("7", "A"), ("isr", "drugname")], "isr string, drugname string")
+    kept = spark.createDataFrame([("1", None), (None, "7")], "primaryid string, isr string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = combine.surviving_distinct(current, legacy, ["primaryid", "drugname", "isr"], kept)
+        assert _plan(found).count("Exchange hashpartitioning") == 4  # rows and survivors of each era
+        assert sorted(map(str, map(tuple, found.collect()))) == ["('1', 'A', None)", "(None, 'A', '7')"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
