@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from reportfold.operators import impute as imp
 from reportfold.operators import profiles, survivors
-from reportfold.session import materialize as store
+from reportfold.session import store
 
 
 @dataclass
@@ -59,8 +59,8 @@ def run(tables: dict[str, DataFrame], distinct_reports: bool = True, materialize
 
     With ``materialize`` the two tables read by several later steps -- the merged profiles (read by
     the donors, the rows to fill and the rows passed through) and the latest report per case (read
-    by the fingerprint step and the incomplete cases) -- are written once as reliable checkpoints
-    in the session's checkpoint folder instead of being recomputed by each reader. This also keeps
+    by the fingerprint step and the incomplete cases) -- are written once as Parquet
+    below the session's shared folder instead of being recomputed by each reader. This also keeps
     each plan short.
     """
     merged = profiles.merged_profiles(tables, distinct=distinct_reports)

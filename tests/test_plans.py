@@ -67,3 +67,12 @@ def test_surviving_rows_move_once(spark):
         assert sorted(map(str, map(tuple, found.collect()))) == ["('1', 'A', None)", "(None, 'A', '7')"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_stored_tables_are_columnar(spark, scratch):
+    """Steps that read a stored table read only the columns they need."""
+    from reportfold.session import store
+
+    rows = store(spark.createDataFrame([("1", "A")], "caseid string, drugname_list string"))
+    plan = _plan(rows.select("caseid"))
+    assert "ReadSchema: struct<caseid:string>" in plan and rows.count() == 1
