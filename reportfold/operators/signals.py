@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportfold.session import materialize
+from reportfold.session import store
 
 
 def report_values(reports: DataFrame, key: str, values: dict[str, tuple[DataFrame, Column]]) -> DataFrame:
@@ -41,7 +41,7 @@ def drug_reaction_signals(tables: dict[str, DataFrame], survivors: DataFrame) ->
     ``tables`` holds drug, reac and their legacy twins, ``survivors`` caseid, primaryid and isr. Names are
     compared in upper case. Reports without a drug name or without a term do not count.
     """
-    reports = materialize(_both_eras(survivors, tables, {"drugs": ("drug", F.upper("drugname")), "terms": ("reac", F.upper("pt"))})
+    reports = store(_both_eras(survivors, tables, {"drugs": ("drug", F.upper("drugname")), "terms": ("reac", F.upper("pt"))})
                           .where((F.size("drugs") > 0) & (F.size("terms") > 0)).select("drugs", "terms"))
     count = F.count(F.lit(1))
     by_drug = reports.select(F.explode("drugs").alias("drugname")).groupBy("drugname").agg(count.alias("drug_reports"))
@@ -76,8 +76,8 @@ def drug_outcome_trends(tables: dict[str, DataFrame], profiles: DataFrame) -> Da
                .select("drugname", "year", F.explode("found").alias("o")).groupBy("drugname", "year", "o.outc_cod", "o.is_total")
                .agg(F.count(F.lit(1)).alias("reports")))
     # Each drug and year has one row for all its reports beside those of its outcomes.
-    totals = counted.where("is_total").select(F.col("drugname").alias("d"), F.col("year").alias("y"), F.col("reports").alias("drug_reports"))
-    return (counted.where("not is_total").join(totals, (F.col("drugname") == F.col("d")) & F.col("year").eqNullSafe(F.col("y")))
+    total = F.max(F.when(F.col("is_total"), F.col("reports"))).over(Window.partitionBy("drugname", "year"))
+    return (counted.withColumn("drug_reports", total).where("not is_total")
             .select("drugname", "year", "outc_cod", "reports", "drug_reports"))
 
 

@@ -76,3 +76,18 @@ def test_stored_tables_are_columnar(spark, scratch):
     rows = store(spark.createDataFrame([("1", "A")], "caseid string, drugname_list string"))
     plan = _plan(rows.select("caseid"))
     assert "ReadSchema: struct<caseid:string>" in plan and rows.count() == 1
+
+
+
+def test_outcome_trends_count_once(spark):
+    """The rows of drugs and outcomes are counted in one aggregation, not in one more for the totals."""
+    from reportfold.operators import signals
+
+    drug = spark.createDataFrame([("1", "a"), ("2", "a")], "primaryid string, drugname string")
+    outc = spark.createDataFrame([("1", "DE")], "primaryid string, outc_cod string")
+    tables = {"drug": drug, "outc": outc, "drug_legacy": drug.withColumnRenamed("primaryid", "isr").limit(0),
+              "outc_legacy": outc.withColumnRenamed("primaryid", "isr").limit(0)}
+    kept = spark.createDataFrame([("1", None, "20240101"), ("2", None, None)], "primaryid string, isr string, fda_dt string")
+    found = signals.drug_outcome_trends(tables, kept)
+    assert _plan(found).count("Generate explode(found") == 1
+    assert {tuple(r) for r in found.collect()} == {("A", 2024, "DE", 1, 1), ("A", None, None, 1, 1)}
