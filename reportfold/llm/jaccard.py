@@ -16,6 +16,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reportfold.llm.batches import slices, utf8
 from reportfold.llm.components import TASK_LINKS, connected_components
@@ -218,23 +219,26 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # First, each set is compared with the one that leads most of its signatures: the one with the
     # fewest shingles of its own, which is similar to most others of its group.
-    lead = entries.groupBy("mark").agg(F.max_by(F.struct("key", "size", "largest"), F.struct(F.col("largest") - F.col("size"), "key")).alias("lead"))
-    votes = (entries.join(lead.select("mark", F.col("lead.key").alias("b"), F.col("lead.size").alias("b_size"), F.col("lead.largest").alias("b_largest")), "mark")
-             .where("key != b and size <= b_largest and b_size <= largest").groupBy("key", "b").agg(F.count(F.lit(1)).alias("n")))
+    same_mark = Window.partitionBy("mark")
+    lead = F.max(F.struct((F.col("largest") - F.col("size")).alias("room"), "key", "size", "largest")).over(same_mark)
+    votes = (entries.withColumn("lead", lead)
+             .where("key != lead.key and size <= lead.largest and lead.size <= largest")
+             .groupBy("key", F.col("lead.key").alias("b")).agg(F.count(F.lit(1)).alias("n")))
     first = votes.groupBy(F.col("key").alias("a")).agg(F.max_by("b", F.struct("n", "b")).alias("b"))
     links = _linked(first, classes, texts, percent)
     groups = connected_components(links)
 
-    # Then, with every set that shares a signature and is not yet in its group.
+    # Then, with every set that shares a signature and is not yet in its group. Entries move to their mark
+    # once, and only marks of several groups are kept.
     placed = entries.join(groups, F.col("key") == F.col("node"), "left").select(
-        "mark", "key", "size", "largest", F.coalesce("component", "key").alias("component")).distinct()
-    main = (placed.groupBy("mark", "component").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("least"))
-            .groupBy("mark").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.min("least").alias("least"),
-                                 F.count(F.lit(1)).alias("m")).where("m > 1"))
-    outside = materialize(placed.join(main, "mark").where("component != main and largest >= least").drop("least", "m"))
-    other = (placed.join(outside.select("mark").distinct(), "mark", "left_semi")
-             .select("mark", *[F.col(c).alias(f"b_{c}") for c in ("key", "size", "largest", "component")]))
-    rest = (outside.join(other, "mark")
+        "mark", "key", "size", "largest", F.coalesce("component", "key").alias("component")).repartition("mark")
+    mixed = materialize(
+        placed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("mark", "component")))
+        .withColumns({"main": F.max(F.struct("n", "component")).over(same_mark)["component"], "least": F.min("size").over(same_mark),
+                      "groups": F.min("component").over(same_mark) != F.max("component").over(same_mark)})
+        .where("groups").drop("n", "groups"))
+    other = mixed.select("mark", *[F.col(c).alias(f"b_{c}") for c in ("key", "size", "largest", "component")])
+    rest = (mixed.where("component != main and largest >= least").join(other, "mark")
             .where("component != b_component and (b_component = main or key < b_key) and size <= b_largest and b_size <= largest")
             .select(F.least("key", "b_key").alias("a"), F.greatest("key", "b_key").alias("b")).distinct())
     links = links.unionByName(_linked(rest, classes, texts, percent))
