@@ -20,6 +20,9 @@ from reportfold.sources.tables import read_table
 # How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+SLICE = 1 << 20  # bytes of text encoded at once
+SLICE_ROWS = 500  # rows decoded at once
+
 # Characters encoded in one call; longer texts are cut at places where two matches always meet.
 PART_CHARS = 1 << 17
 WHITE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
@@ -85,7 +88,7 @@ def encode(docs: DataFrame, ranks_path: str | None = None, pattern: str = SPLIT_
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype("int32")
         return {"token_ids": pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype("int32"))}
 
-    return with_columns(docs, task, "token_ids array<int>", text=text)
+    return with_columns(docs, task, "token_ids array<int>", text=text, limit=SLICE)
 
 
 def decode(tokens: DataFrame, ranks_path: str | None = None, ids: str = "token_ids") -> DataFrame:
@@ -101,8 +104,7 @@ def decode(tokens: DataFrame, ranks_path: str | None = None, ids: str = "token_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode_bytes = _encoding(ranks.value, SPLIT_PATTERN).decode_bytes
-        for batch in batches:
-            rows = batch.column("row")
+        for rows in (b.column("row").slice(at, SLICE_ROWS) for b in batches for at in range(0, b.num_rows, SLICE_ROWS)):
             made = [decode_bytes(x.values.to_numpy() if x.is_valid else []) for x in rows.field(ids)]
             yield pa.RecordBatch.from_arrays([rows, pa.array(made, pa.binary())], ["row", "decoded"])
 

@@ -29,6 +29,7 @@ FEATURES = 1 << 16
 KEPT_WORDS = 400_000  # that a task remembers the scores of
 SPAN = 0.5  # least marginal of a token in a reported span
 STEPS = 256
+SLICE = 1 << 20  # bytes of text tagged at once; a token takes some 200 bytes meanwhile
 
 
 def word_features(word: str) -> list[int]:
@@ -228,7 +229,7 @@ def score(docs: DataFrame, model: Tagger) -> DataFrame:
         return {"score": pa.array([s for s, _ in made], pa.float64()),
                 "spans": pa.array([x for _, x in made], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))}
 
-    return with_columns(docs, task, "score double, spans array<struct<start:int,end:int>>", text="text", limit=4 << 20)
+    return with_columns(docs, task, "score double, spans array<struct<start:int,end:int>>", text="text", limit=SLICE)
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
