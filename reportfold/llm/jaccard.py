@@ -30,6 +30,7 @@ FREQUENT = 10  # different texts that make a shingle frequent, as far as tasks s
 MOST_FREQUENT = 200_000  # shingles treated as frequent, those in the most texts
 BUCKET_TEXTS = 4000  # texts for each part of the index
 SKETCH_BITS = 2048
+SLICE = 2 << 20  # bytes of text indexed or packed at once
 SENT_KEYS = 1_000_000  # keys sent to all tasks; more are joined by a shuffle
 ENTRY = np.dtype([("key", "int64"), ("size", "int32"), ("largest", "int32")])
 
@@ -117,7 +118,7 @@ def signatures(found: np.ndarray, frequent: np.ndarray, percent: int = PERCENT)
 def _index(frequent: np.ndarray, percent: int, parts: int):
     """Packed entries (signature, ENTRY) for each part of the index."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "utf8"):
+        for part in slices(batches, "utf8", SLICE):
             marks, entries, known = [], [], set()
             for text in part.column("utf8").to_pylist():
                 found = shingles(text)
@@ -136,7 +137,7 @@ def _index(frequent: np.ndarray, percent: int, parts: int):
 def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The key of each text's set, and the text compressed: it takes a third of the room of its set."""
     small = zstandard.ZstdCompressor(level=3).compress
-    for part in slices(batches, "utf8"):
+    for part in slices(batches, "utf8", SLICE):
         texts = part.column("utf8").to_pylist()
         yield pa.RecordBatch.from_pydict({"key": pa.array([set_key(shingles(t)) for t in texts], pa.int64()),
                                           "packed": pa.array(map(small, texts), pa.binary())})
