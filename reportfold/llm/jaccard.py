@@ -87,12 +87,14 @@ def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if known.isdisjoint(marks):
                     tokens.append(found)
                 known |= marks
-        often, count = np.unique(np.concatenate([*tokens, np.empty(0, "uint64")]), return_counts=True)
-        several = count > 1
+        together = np.concatenate([*tokens, np.empty(0, "uint64")])
+        tokens.clear()
+        together.sort()
+        often, again = np.unique(together[1:][together[1:] == together[:-1]], return_counts=True)
         yield pa.RecordBatch.from_pydict({
             "texts": [[{"doc_id": d, "n_shingles": n, "key": k, "sketch": s}
                        for d, n, k, s in zip(part.column("doc_id").to_pylist(), sizes, keys, sketches)]],
-            "often": [[{"token": t, "n": n} for t, n in zip(often[several].view("int64").tolist(), count[several].tolist())]]},
+            "often": [[{"token": t, "n": n} for t, n in zip(often.view("int64").tolist(), (again + 1).tolist())]]},
             schema=pa.schema([
                 ("texts", pa.list_(pa.struct([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("key", pa.int64()),
                                                 ("sketch", pa.binary())]))),
