@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from reportfold.llm.batches import slices, utf8
 from reportfold.llm.components import TASK_LINKS, connected_components
 from reportfold.llm.shared_marks import PACKED, pack, shared_entries
-from reportfold.session import materialize
+from reportfold.session import materialize, store
 from reportfold.sources.tables import read_table
 
 WORDS = 5
@@ -215,7 +215,7 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     texts = texts.where("doc_id is not null")
     index = texts.select("utf8").mapInArrow(_index(frequent, percent, parts), PACKED)
-    entries = materialize(shared_entries(index, parts, several_keys=True, record=ENTRY))
+    entries = store(shared_entries(index, parts, several_keys=True, record=ENTRY))
 
     classes = materialize(rows.where("doc_id is not null and key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")))
@@ -235,7 +235,7 @@ def similar_texts(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # once, and only marks of several groups are kept.
     placed = entries.join(groups, F.col("key") == F.col("node"), "left").select(
         "mark", "key", "size", "largest", F.coalesce("component", "key").alias("component")).repartition("mark")
-    mixed = materialize(
+    mixed = store(
         placed.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("mark", "component")))
         .withColumns({"main": F.max(F.struct("n", "component")).over(same_mark)["component"], "least": F.min("size").over(same_mark),
                       "groups": F.min("component").over(same_mark) != F.max("component").over(same_mark)})
